@@ -63,14 +63,14 @@ def quantiles_from_counts(counts: DataFrame, probs: Sequence[float],
         F.explode(F.array(
             F.struct(F.lit("lo").alias("side"), F.col("k_lo").alias("k")),
             F.struct(F.lit("hi").alias("side"), F.col("k_hi").alias("k")))).alias("t"),
-    ).select("column_name", "prob", "total", "frac", "t.side", "t.k")
+    ).select(F.col("column_name").alias("p_column"), "prob", "total", "frac", "t.side", "t.k")
     # picks has (columns x probs x 2) rows: a proven small broadcast side.
     hit = cum.join(
         F.broadcast(picks),
-        (cum["column_name"] == picks["column_name"]) & (picks["k"] >= cum["lo"])
-        & (picks["k"] < cum["hi"]),
+        (F.col("column_name") == F.col("p_column")) & (F.col("k") >= F.col("lo"))
+        & (F.col("k") < F.col("hi")),
         "inner",
-    ).select(picks["column_name"], "prob", "total", "frac", "side", cum["value"])
+    ).select("column_name", "prob", "total", "frac", "side", "value")
     found = hit.groupBy("column_name", "prob").agg(
         F.max("total").alias("n"), F.max("frac").alias("frac"),
         F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -24,7 +25,7 @@ def duck_result(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
@@ -46,6 +47,8 @@ def _key(row):
     def one(v):
         if isinstance(v, float):
             v = round(v, 4)
+        if isinstance(v, datetime.datetime):
+            v = v.date()
         return (v is None, str(type(v)), v if v is not None else 0)
     return tuple(one(v) for v in row)
 
@@ -58,8 +61,11 @@ def _close(a, b, rel, abs_):
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, str):
-        return str(a)[:10] == str(b)[:10] if type(a) is not type(b) else a == b
+    if isinstance(a, (datetime.date, datetime.datetime)) and isinstance(
+            b, (datetime.date, datetime.datetime)) and type(a) is not type(b):
+        da = a.date() if isinstance(a, datetime.datetime) else a
+        db = b.date() if isinstance(b, datetime.datetime) else b
+        return da == db
     return a == b
 
 
