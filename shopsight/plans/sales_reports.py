@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators import kpis
+from shopsight.operators import breakdowns, cleaning, insights, kpis
 from shopsight.sources.tables import order_lines
 
 
@@ -21,3 +21,25 @@ def sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 def profit_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profit, yyyy-MM, for lines whose order date parses."""
     return kpis.profit_trend(order_lines(spark, folder))
+
+
+def sales_kpis_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline sales figures as the dashboard shows them: over the order lines
+    after the generic cleaning (medians and modes filled in)."""
+    return kpis.sales_kpis(cleaning.basic_cleaning(order_lines(spark, folder)))
+
+
+def profitability_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, profit and profit rank per segment, category and region value."""
+    return breakdowns.profitability_by_dimension(order_lines(spark, folder))
+
+
+def compare_groups(spark: SparkSession, folder: str,
+                   categories: tuple[str, ...] = ("Electronics", "Office")) -> DataFrame:
+    """Mean sales and profit per line for the chosen categories."""
+    return breakdowns.compare_groups(order_lines(spark, folder), categories)
+
+
+def sales_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-based sales findings over the raw order lines."""
+    return insights.sales_insights(order_lines(spark, folder))

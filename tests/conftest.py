@@ -12,6 +12,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+def pytest_addoption(parser):
+    parser.addoption("--report", default=None, help="comma-separated report names to check")
+
+
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="shopsight-tests-")
