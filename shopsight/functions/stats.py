@@ -34,21 +34,21 @@ def value_counts(df: DataFrame, columns: Sequence[str], cast: str | None = None,
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    n_buckets: int = 256) -> DataFrame:
+                    rows_per_bucket: int = 100_000) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n - 1) * p of the
     sorted non-null values (NaN excluded), for each column and probability.
 
     Returns (column_name, prob, quantile, n).
     """
     counts = value_counts(df, columns, cast="double")
-    return quantiles_from_counts(counts, probs, n_buckets)
+    return quantiles_from_counts(counts, probs, rows_per_bucket)
 
 
 def quantiles_from_counts(counts: DataFrame, probs: Sequence[float],
-                          n_buckets: int = 256) -> DataFrame:
+                          rows_per_bucket: int = 100_000) -> DataFrame:
     """Exact interpolated quantiles from a (column_name, value, n) table."""
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
-    bucketed = with_quantile_bucket(counts, ["column_name"], "value", n_buckets)
+    bucketed = with_quantile_bucket(counts, ["column_name"], "value", rows_per_bucket)
     cum = running_sums(bucketed, ["column_name"], ["value"], {"cum": F.col("n")})
     cum = cum.select("column_name", "value", (F.col("cum") - F.col("n")).alias("lo"),
                      F.col("cum").alias("hi"))

@@ -27,7 +27,7 @@ INTEGER_FIELDS = ("row_id", "quantity")
 DECIMAL_FIELDS = ("sales", "discount", "profit")
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-QUOTED_FIELD = r'"([^"]|"")*"'
+QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
 
 
 def snake_case(name: str) -> str:
@@ -56,9 +56,12 @@ def classify_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: s
     schema = ", ".join(f"`{f}` string" for f in FIELDS)
     line = F.col(line_col)
     parsed = F.from_csv(line, schema, CSV_OPTIONS)
+    # Expanding the parsed struct through a generator parses each line once;
+    # reading its fields one by one would be rewritten into one parse per field.
     base = lines.select(F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"),
-                        line.alias("line"), parsed.alias("p"), _field_count(line).alias("n"))
-    raw = {f: F.col("p")[f] for f in FIELDS}
+                        line.alias("line"), _field_count(line).alias("n"),
+                        F.inline(F.array(parsed)))
+    raw = {f: F.col(f) for f in FIELDS}
     trimmed_header = F.lit(True)
     for f, h in zip(FIELDS, HEADER):
         trimmed_header = trimmed_header & (F.trim(F.coalesce(raw[f], F.lit(""))) == F.lit(h))
@@ -78,12 +81,15 @@ def classify_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: s
     for f in DECIMAL_FIELDS:
         bad = no_commas[f].isNotNull() & ~no_commas[f].rlike(DECIMAL_TEXT)
         reason = reason.when(bad, F.lit(f"{f} is not a number"))
-    typed = [value[f].try_cast("bigint") if f in INTEGER_FIELDS
-             else no_commas[f].try_cast("double") if f in DECIMAL_FIELDS
-             else value[f] for f in FIELDS]
-    return base.select("file_name", "line_no", "line", kind.alias("kind"),
-                       F.when(kind == "record", reason).alias("reason"),
-                       *[F.when(reason.isNull(), t).alias(f) for f, t in zip(FIELDS, typed)])
+    checked = base.select("file_name", "line_no", "line", "n", kind.alias("kind"),
+                          *[value[f].alias(f) for f in FIELDS])
+    checked = checked.withColumn(
+        "reason", F.when(F.col("kind") == "record", reason.otherwise(F.lit(None))))
+    typed = {f: (F.regexp_replace(F.col(f), ",", "").try_cast("double") if f in DECIMAL_FIELDS
+                 else F.col(f).try_cast("bigint") if f in INTEGER_FIELDS else F.col(f))
+             for f in FIELDS}
+    return checked.select("file_name", "line_no", "line", "kind", "reason",
+                          *[F.when(F.col("reason").isNull(), typed[f]).alias(f) for f in FIELDS])
 
 
 def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
