@@ -110,12 +110,20 @@ def linear_forecast(series: DataFrame, keys: Sequence[str] = (), periods: int =
                                (yhat + band).alias("yhat_upper")))
 
 
+def join_actual_forecast(series: DataFrame, forecast: DataFrame,
+                         keys: Sequence[str] = ()) -> DataFrame:
+    """Left equi-join of actual months to forecast rows on (keys, ds): one row
+    per observed month; future months have no actual and drop out."""
+    keys = list(keys)
+    return series.join(forecast.select(*keys, "ds", "yhat", "yhat_lower", "yhat_upper"),
+                       keys + ["ds"], "left")
+
+
 def detect_anomalies(series: DataFrame, forecast: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Left join of actual months to the forecast; ``anomaly`` is true when y
     lies strictly outside the band. A month without a forecast is not flagged."""
     keys = list(keys)
-    merged = series.join(forecast.select(*keys, "ds", "yhat", "yhat_lower", "yhat_upper"),
-                         keys + ["ds"], "left")
+    merged = join_actual_forecast(series, forecast, keys)
     outside = (F.col("y") < F.col("yhat_lower")) | (F.col("y") > F.col("yhat_upper"))
     return merged.select(*keys, "ds", "y", "yhat", "yhat_lower", "yhat_upper",
                          F.coalesce(outside, F.lit(False)).alias("anomaly"))

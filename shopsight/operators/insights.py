@@ -8,6 +8,8 @@ numbered from 1 in rule order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,14 @@ def _finding(fires: Column, rule: str, severity: Column | str, subject: Column,
                     message.alias("message"))
 
 
-def emit_findings(summary: DataFrame, findings: list[Column]) -> DataFrame:
-    """Keep the findings that fire, in the given order, numbered from 1."""
+def emit_findings(summary: DataFrame, findings: list[Column],
+                  rules: Sequence[str] | None = None) -> DataFrame:
+    """Keep the findings that fire (of the selected ``rules``, default all), in
+    the given order, numbered from 1."""
+    chosen = set(rules) if rules is not None else None
     kept = F.filter(F.array(*findings), lambda f: f["fires"])
+    if chosen is not None:
+        kept = F.filter(kept, lambda f: f["rule"].isin(*sorted(chosen)))
     return (summary.select(F.posexplode(kept).alias("pos", "f"))
             .select((F.col("pos") + 1).cast("int").alias("seq"), "f.rule", "f.severity",
                     "f.subject", "f.value", "f.message"))
@@ -42,7 +49,8 @@ def _extreme(key: Column, measure: Column, largest: bool) -> Column:
 
 
 def sales_insights(df: DataFrame, discount: str = "discount", profit: str = "profit",
-                   category: str | None = "category", threshold: float = 0.4) -> DataFrame:
+                   category: str | None = "category", threshold: float = 0.4,
+                   rules: Sequence[str] | None = None) -> DataFrame:
     """Heavy-discount-loss warning, then the best and the worst category by
     mean profit per line.
 
@@ -78,11 +86,12 @@ def sales_insights(df: DataFrame, discount: str = "discount", profit: str = "pro
                  F.format_string("%s earns the lowest mean profit per line (%.2f).",
                                  worst_k, F.bround(worst_v, 2))),
     ]
-    return emit_findings(summary, findings)
+    return emit_findings(summary, findings, rules)
 
 
 def churn_insights(df: DataFrame, churn: str = "churn_value", contract: str | None = "contract",
-                   payment: str | None = "payment_method", limit_pct: float = 25.0) -> DataFrame:
+                   payment: str | None = "payment_method", limit_pct: float = 25.0,
+                   rules: Sequence[str] | None = None) -> DataFrame:
     """Overall churn level against ``limit_pct``, the contract type with the
     highest churn and the payment method with the highest churn.
 
@@ -124,4 +133,29 @@ def churn_insights(df: DataFrame, churn: str = "churn_value", contract: str | No
                  F.format_string("Customers paying by %s churn the most (%.1f%%).",
                                  rp_k, F.bround(rp_v * 100, 1))),
     ]
-    return emit_findings(summary, findings)
+    return emit_findings(summary, findings, rules)
+
+
+def discount_loss_rule(df: DataFrame, **options) -> DataFrame:
+    """Only the heavy-discount-loss warning (no row when no line qualifies)."""
+    return sales_insights(df, rules=("discount_loss",), **options)
+
+
+def category_profit_rule(df: DataFrame, **options) -> DataFrame:
+    """Only the best and the worst category by mean profit per line."""
+    return sales_insights(df, rules=("best_category", "worst_category"), **options)
+
+
+def churn_level_rule(df: DataFrame, **options) -> DataFrame:
+    """Only the overall churn level against the limit."""
+    return churn_insights(df, rules=("churn_level",), **options)
+
+
+def riskiest_contract_rule(df: DataFrame, **options) -> DataFrame:
+    """Only the contract type with the highest churn."""
+    return churn_insights(df, rules=("riskiest_contract",), **options)
+
+
+def riskiest_payment_rule(df: DataFrame, **options) -> DataFrame:
+    """Only the payment method with the highest churn."""
+    return churn_insights(df, rules=("riskiest_payment",), **options)

@@ -53,6 +53,47 @@ def sales_kpis(df: DataFrame, sales: str = "sales", profit: str = "profit",
     )
 
 
+def sales_totals(df: DataFrame, sales: str = "sales", profit: str = "profit",
+                 discount: str = "discount") -> DataFrame:
+    """One row: sums of sales and profit and the mean discount x 100, each
+    rounded half-even to 2 places (NaN and NULL skipped; no values sums to 0)."""
+    return df.agg(
+        F.bround(F.coalesce(F.sum(clean_measure(df, sales)), F.lit(0.0)), 2).alias("total_sales"),
+        F.bround(F.coalesce(F.sum(clean_measure(df, profit)), F.lit(0.0)), 2)
+        .alias("total_profit"),
+        F.bround(F.avg(clean_measure(df, discount)) * 100, 2).alias("avg_discount_pct"))
+
+
+def distinct_orders(df: DataFrame, order_id: str = "order_id") -> DataFrame:
+    """One row: the exact number of distinct non-null order ids."""
+    return df.agg(F.count_distinct(q(order_id)).cast("bigint").alias("total_orders"))
+
+
+def top_group_by_sum(df: DataFrame, key: str, measure: str) -> DataFrame:
+    """One row (group_column, measure, top_value, total): the non-null key with
+    the largest sum of ``measure`` (a group of only NULLs sums to 0), the
+    smallest key on ties."""
+    sums = (df.where(q(key).isNotNull())
+            .groupBy(q(key).alias("_k"))
+            .agg(F.coalesce(F.sum(clean_measure(df, measure)), F.lit(0.0)).alias("_s")))
+    best = F.min(F.struct((-F.col("_s")).alias("m"), F.col("_k").alias("k")))
+    return sums.agg(best.alias("_b")).select(
+        F.lit(key).alias("group_column"), F.lit(measure).alias("measure"),
+        F.col("_b.k").cast("string").alias("top_value"), (-F.col("_b.m")).alias("total"))
+
+
+def top_value(df: DataFrame, column: str, default: str = "N/A", out: str | None = None) -> DataFrame:
+    """One row: the most frequent non-null value of ``column`` (smallest on
+    ties), or ``default`` when the column is absent or all NULL."""
+    out = out or f"top_{column}"
+    if column not in df.columns:
+        return df.sparkSession.range(1).select(F.lit(default).alias(out))
+    counts = (df.where(q(column).isNotNull()).groupBy(q(column).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    return counts.agg(F.coalesce(argmax_key(F.col("_v"), F.col("_n")), F.lit(default))
+                      .alias(out))
+
+
 def monthly_totals(df: DataFrame, measure: str, date_col: str = "order_date",
                    keys: Sequence[str] = (), out: str | None = None) -> DataFrame:
     """(keys..., ds, total): per calendar month with at least one parsed date,

@@ -42,3 +42,24 @@ def churn_by_service(spark: SparkSession, folder: str) -> DataFrame:
 def churn_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-based churn findings over the raw export."""
     return insights.churn_insights(telco_customers(spark, folder))
+
+
+def top_churn_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent churn reason over all customers ('N/A' when none)."""
+    return kpis.top_value(telco_customers(spark, folder), "churn_reason", "N/A",
+                          "top_churn_reason")
+
+
+def churn_level_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """The churn-level finding alone."""
+    return insights.churn_level_rule(telco_customers(spark, folder))
+
+
+def riskiest_contract_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """The riskiest-contract finding alone."""
+    return insights.riskiest_contract_rule(telco_customers(spark, folder))
+
+
+def riskiest_payment_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """The riskiest-payment-method finding alone."""
+    return insights.riskiest_payment_rule(telco_customers(spark, folder))

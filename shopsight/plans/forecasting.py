@@ -36,6 +36,12 @@ def _linear_merged(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.detect_anomalies(series, forecast.linear_forecast(series))
 
 
+def join_actual_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual months left-joined to the linear forecast (future months drop out)."""
+    series = _series(spark, folder)
+    return forecast.join_actual_forecast(series, forecast.linear_forecast(series))
+
+
 def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Actual months joined to the linear forecast, flagged outside its band."""
     return _linear_merged(spark, folder)

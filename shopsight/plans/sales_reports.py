@@ -43,3 +43,30 @@ def compare_groups(spark: SparkSession, folder: str,
 def sales_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-based sales findings over the raw order lines."""
     return insights.sales_insights(order_lines(spark, folder))
+
+
+def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total sales, total profit and mean discount % of the order lines."""
+    return kpis.sales_totals(order_lines(spark, folder))
+
+
+def distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct orders."""
+    return kpis.distinct_orders(order_lines(spark, folder))
+
+
+def top_group_by_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """The category with the largest sales and the region with the largest profit."""
+    lines = order_lines(spark, folder)
+    return kpis.top_group_by_sum(lines, "category", "sales").unionByName(
+        kpis.top_group_by_sum(lines, "region", "profit"))
+
+
+def discount_loss_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """The heavy-discount-loss finding alone."""
+    return insights.discount_loss_rule(order_lines(spark, folder))
+
+
+def category_profit_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """The best and worst category findings alone."""
+    return insights.category_profit_rule(order_lines(spark, folder))
