@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], cast: str | None = None,
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    rows_per_bucket: int = 100_000) -> DataFrame:
+                    rows_per_bucket: int = 500_000) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n - 1) * p of the
     sorted non-null values (NaN excluded), for each column and probability.
 
@@ -45,7 +46,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
 
 
 def quantiles_from_counts(counts: DataFrame, probs: Sequence[float],
-                          rows_per_bucket: int = 100_000) -> DataFrame:
+                          rows_per_bucket: int = 500_000) -> DataFrame:
     """Exact interpolated quantiles from a (column_name, value, n) table."""
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
     bucketed = with_quantile_bucket(counts, ["column_name"], "value", rows_per_bucket)
@@ -86,7 +87,13 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
     even count); ``None`` for a column with no non-null value."""
     if not columns:
         return {}
-    rows = exact_quantiles(df, columns, [0.5]).collect()
+    # The distinct-value table feeds several small jobs (sizes, boundaries,
+    # ranks); keep it for their duration instead of rescanning the input.
+    counts = value_counts(df, columns, cast="double").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = quantiles_from_counts(counts, [0.5]).collect()
+    finally:
+        counts.unpersist()
     found = {r["column_name"]: r["quantile"] for r in rows}
     return {c: found.get(c) for c in columns}
 

@@ -49,7 +49,8 @@ def _float_nan_to_null(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def impute_median(df: DataFrame, columns: Sequence[str] | None = None,
-                  to_double: bool | Sequence[str] = "gaps") -> DataFrame:
+                  to_double: bool | Sequence[str] = "gaps",
+                  gaps: dict[str, int] | None = None) -> DataFrame:
     """Fill NULL (and NaN) in numeric columns with each column's exact median.
 
     ``to_double``: ``"gaps"`` widens an integer column to double only when it
@@ -58,7 +59,7 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None,
     """
     columns = list(columns) if columns is not None else C.numeric_columns(df)
     df = _float_nan_to_null(df, columns)
-    gaps = null_counts(df, columns)
+    gaps = gaps if gaps is not None else null_counts(df, columns)
     need = [c for c in columns if gaps[c] > 0]
     medians = exact_medians(df, need)
     out = []
@@ -76,13 +77,14 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None,
     return df.select(*out)
 
 
-def impute_mode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def impute_mode(df: DataFrame, columns: Sequence[str] | None = None,
+                gaps: dict[str, int] | None = None) -> DataFrame:
     """Fill NULL in non-numeric columns with each column's most frequent value
     (exact text; smallest in code-point order on ties). A column with no value
     at all stays NULL."""
     columns = list(columns) if columns is not None else [
         f.name for f in df.schema.fields if not C.is_numeric(f.dataType)]
-    gaps = null_counts(df, columns, nan_as_null=False)
+    gaps = gaps if gaps is not None else null_counts(df, columns, nan_as_null=False)
     need = [c for c in columns if gaps[c] > 0]
     modes = exact_modes(df, need)
     out = []
@@ -102,7 +104,8 @@ def basic_cleaning(df: DataFrame) -> DataFrame:
     df = strip_commas(strip_column_names(df))
     numeric = C.numeric_columns(df)
     other = [c for c in df.columns if c not in numeric]
-    return impute_mode(impute_median(df, numeric), other)
+    gaps = null_counts(df)  # one pass for every column (NaN counts in float columns)
+    return impute_mode(impute_median(df, numeric, gaps=gaps), other, gaps=gaps)
 
 
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
