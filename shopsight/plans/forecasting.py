@@ -7,13 +7,17 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.operators import forecast, seasonal_model
+from shopsight.session import cut_lineage
 from shopsight.sources.tables import order_lines
 
 REGION_CATEGORY = ["region", "category"]
 
 
 def _series(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.monthly_series(order_lines(spark, folder))
+    # The series is tiny (one row per month) but costs a full scan of the
+    # order lines; the forecast reads it in several branches, so it is
+    # materialised once in the shared checkpoint folder.
+    return cut_lineage(forecast.monthly_series(order_lines(spark, folder)))
 
 
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +68,7 @@ def anomaly_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_by_region_category(spark: SparkSession, folder: str, periods: int = 6) -> DataFrame:
     """Linear forecast of every (region, category) series in one job."""
-    series = forecast.monthly_series(order_lines(spark, folder), REGION_CATEGORY)
+    series = cut_lineage(forecast.monthly_series(order_lines(spark, folder), REGION_CATEGORY))
     return forecast.linear_forecast(series, REGION_CATEGORY, periods)
 
 
