@@ -45,3 +45,29 @@ def test_clean_job_writes_both_tables_and_replaces(spark, tiny, scratch):
     assert "lat_long" not in churn.columns
     assert sales.where(F.col("sales").isNull()).count() == 0
     assert churn.schema["zip_code"].dataType.simpleString() == "bigint"
+
+
+def test_dashboard_refresh_writes_every_output(spark, tiny, scratch):
+    from shopsight.plans import dashboard
+
+    paths = dashboard.refresh_dashboard(spark, tiny, os.path.join(scratch, "dash"))
+    expected = {"clean_order_lines", "clean_telco_customers", "sales_kpis", "sales_trend",
+                "profit_trend", "sales_insights", "churn_kpis", "churn_by_contract",
+                "churn_by_payment", "churn_insights", "profitability_by_dimension",
+                "monthly_series", "forecast", "anomalies", "actual_vs_forecast"}
+    assert set(paths) == expected
+    months = spark.read.parquet(paths["monthly_series"]).count()
+    assert spark.read.parquet(paths["forecast"]).count() == months + 6
+    assert spark.read.parquet(paths["anomalies"]).count() == months
+    assert spark.read.parquet(paths["sales_kpis"]).count() == 1
+
+
+def test_seasonal_anomaly_job_flags_only_observed_months(spark, tiny):
+    from shopsight.plans import forecasting
+
+    out = forecasting.forecast_anomaly_job(spark, tiny).collect()
+    months = forecasting.monthly_series(spark, tiny).count()
+    assert len(out) == months
+    assert all(isinstance(r.anomaly, bool) for r in out)
+    flagged = [r for r in out if r.anomaly]
+    assert all(r.y < r.yhat_lower or r.y > r.yhat_upper for r in flagged)
