@@ -9,7 +9,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from shopsight.operators import seasonal_model
 from shopsight.plans import approximate_reports, feed_reports
