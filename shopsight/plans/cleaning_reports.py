@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions import columns as C
 from shopsight.operators import cleaning
-from shopsight.session import run_folder
+from shopsight.session import build_session, run_folder
 from shopsight.sources.csv_files import read_written, write_table
 from shopsight.sources.tables import ORDER_LINES, TELCO_CUSTOMERS, order_lines, telco_customers
 
@@ -127,7 +127,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder that receives the cleaned tables")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("shopsight-clean").getOrCreate()
+    spark = build_session("shopsight-clean")
     for table, path in clean_tables(spark, args.source, args.output, args.format).items():
         print(f"{table}: {path}")
 

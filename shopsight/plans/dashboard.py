@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.operators import breakdowns, cleaning, forecast, insights, kpis, seasonal_model
-from shopsight.session import run_folder
+from shopsight.session import build_session, run_folder
 from shopsight.sources.tables import ORDER_LINES, TELCO_CUSTOMERS, order_lines, telco_customers
 
 
@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder that receives every dashboard output")
     parser.add_argument("--periods", type=int, default=6)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("shopsight-dashboard").getOrCreate()
+    spark = build_session("shopsight-dashboard")
     for name, path in refresh_dashboard(spark, args.source, args.output, args.periods).items():
         print(f"{name}: {path}")
 

@@ -6,7 +6,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.session import run_folder
+from shopsight.session import build_session, run_folder
 from shopsight.sources.feed_csv import ingest_feed
 from shopsight.sources.tables import feed_lines
 
@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source", help="folder with feed_lines.parquet")
     parser.add_argument("output", help="folder that receives order_lines and quarantine")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("shopsight-feed").getOrCreate()
+    spark = build_session("shopsight-feed")
     for name, path in ingest_feed(spark, feed_lines(spark, args.source), args.output).items():
         print(f"{name}: {path}")
 

@@ -7,7 +7,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.operators import forecast, seasonal_model
-from shopsight.session import cut_lineage
+from shopsight.session import build_session, cut_lineage
 from shopsight.sources.tables import order_lines
 
 REGION_CATEGORY = ["region", "category"]
@@ -91,7 +91,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder that receives forecast and anomalies")
     parser.add_argument("--periods", type=int, default=6)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("shopsight-forecast").getOrCreate()
+    spark = build_session("shopsight-forecast")
     series = _series(spark, args.source)
     fitted = seasonal_model.trend_season_forecast(series, periods=args.periods)
     fitted.write.mode("overwrite").parquet(f"{args.output}/forecast")
