@@ -14,8 +14,8 @@ from shopsight.functions.columns import nan_to_null, q
 
 # Rank error of percentile_approx is about 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
-# HyperLogLog precision: 2^12 registers, about 1.6% relative standard error.
-HLL_LG_K = 12
+# HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
+HLL_LG_K = 14
 # Frequent-items sketch size; its count error is about 3.5 / size of the rows.
 TOP_K_TRACKED = 8192
 
