@@ -54,6 +54,15 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def compact_latest(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> str:
+    """Write the newest row per key of a per-batch sink as one table at
+    ``target`` (replacing it), so readers need not scan every batch folder.
+    Run between micro-batches or on a schedule; the batch folders stay the
+    source of truth and can be expired afterwards by the operator."""
+    latest(spark, path, keys).write.mode("overwrite").parquet(target)
+    return target
+
+
 # ---------------------------------------------------------------- monthly sales
 
 def monthly_sales_stream(spark: SparkSession, source: str, schema: T.StructType,
