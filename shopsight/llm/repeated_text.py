@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from shopsight.llm.text import documents
 
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 #: Bytes that a task hashes or sorts at a time.
 CHUNK = 4_000_000
 #: Stretches of one bucket that go to one task; a larger bucket is sorted in shares first.
@@ -202,7 +202,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             # A row that comes twice, because its document does, is no repeat of itself.
             rows = [r for i, r in enumerate(rows) if not i or (r[0], r[3]) != (rows[i - 1][0], rows[i - 1][3])]
             for (row_id, gram, shares, start, _, part), flags in zip(rows, repeated([r[5] for r in rows]) if rows else []):
-                out += [(row_id, gram, shares, start + a, start + b + LENGTH - 1, None) for a, b in spans(flags)]
+                out += [(row_id, 0, 0, start + a, start + b + LENGTH - 1, None) for a, b in spans(flags)]
                 if shares > 1 and not final:
                     out += [(row_id, gram, shares, start + a, start + b, part[a:b + LENGTH - 1]) for a, b in spans(~flags)]
             columns = list(zip(*out)) or [()] * 6
@@ -215,11 +215,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     kinds = [to_arrow_type(texts.schema["doc_id"].dataType), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     share = F.pmod(F.xxhash64("doc_id"), F.col("shares"))
     once = (texts.join(lists, "doc_id").mapInArrow(send, result)
-            .withColumn("share", share).repartition("gram", "share").sortWithinPartitions("gram", "share").drop("share")
+            .repartition("gram", share).sortWithinPartitions("gram", share)
             .mapInArrow(sort(False), result))
     # Marks go anywhere; what is left of the shares of a bucket comes together.
     meet = F.when(F.col("part").isNull(), F.xxhash64("doc_id")).otherwise(F.col("gram"))
-    marks = (once.withColumn("meet", meet).repartition("meet").sortWithinPartitions("meet").drop("meet")
+    marks = (once.repartition(meet).sortWithinPartitions("gram")
              .mapInArrow(sort(True), result))
     removed = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
 

@@ -17,7 +17,9 @@ def documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
     Selecting by position of meaning keeps every other column, whatever its
     name, out of the way of the operators' own columns.
     """
-    return docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # Without a needless alias, Spark sees that two uses of the same texts can share a shuffle.
+    key = F.col(doc_id) if doc_id == "doc_id" else F.col(doc_id).alias("doc_id")
+    return docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
 def lower_ascii(text: Column) -> Column:
