@@ -71,7 +71,7 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
     classes = cut_lineage(sketched.where("class is not null and doc_id is not null").groupBy("class").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
 
-    pairs = cut_lineage(promising(candidates(classes), classes, percent))
+    pairs = cut_lineage(promising(candidates(classes, percent), classes, percent))
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     whole = (texts.join(needed, "doc_id", "left_semi").select("doc_id", shingles(F.col("text"), shingle).alias("set"))
              .dropDuplicates(["doc_id"]))
@@ -86,38 +86,41 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that inverted lists bring together."""
+def candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that inverted lists bring together and whose sizes allow the similarity."""
     entries = classes.select("id", "n", F.explode(F.array_distinct(runs(F.col("sketch"), F.col("n")))).alias("run"))
     lists = entries.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
     entries = cut_lineage(entries.join(lists, "run"))
+    alike = lambda one, other: 100 * F.least(one, other) >= percent * F.greatest(one, other)
     short = entries.where(F.col("members") <= SHORT_LIST).select("run", "id", "n")
-    near = short.toDF("run", "a", "na").join(short.toDF("run", "b", "nb"), "run").where("a < b").select("a", "b")
+    near = short.toDF("run", "a", "na").join(short.toDF("run", "b", "nb"), "run").where(
+        (F.col("a") < F.col("b")) & alike(F.col("na"), F.col("nb"))).select("a", "b")
 
     # The more of its runs others share, the closer a document is to what a group has in common.
     long = entries.where(F.col("members") > SHORT_LIST)
     typical = long.groupBy("id").agg(F.sum("members").alias("weight"))
-    # A document meets the typical members of its longest and of its shortest long list.
-    met = long.groupBy("id").agg(F.array_distinct(F.array(F.max_by("run", F.struct("members", "run")),
-                                                          F.min_by("run", F.struct("members", "run")))).alias("runs"))
     seats = long.join(typical, "id").groupBy("run", F.pmod(F.xxhash64("id"), F.lit(TYPICAL)).alias("seat")).agg(
-        F.max_by("id", F.struct("weight", "id")).alias("other"))
-    far = met.select("id", F.explode("runs").alias("run")).join(seats, "run").where("id <> other").select(
+        F.max_by(F.struct("id", "n"), F.struct("weight", "id")).alias("other")).groupBy("run").agg(F.collect_list("other").alias("others"))
+    # A document meets the typical members of its longest and of its shortest long list, if their sizes allow it.
+    order = F.struct("members", "run")
+    met = long.groupBy("id", "n").agg(F.array_distinct(F.array(F.max_by("run", order), F.min_by("run", order))).alias("runs"))
+    others = met.select("id", "n", F.explode("runs").alias("run")).join(seats, "run").groupBy("id", "n").agg(
+        F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+    far = others.select("id", F.explode(F.filter(
+        "others", lambda x: (x["id"] != F.col("id")) & alike(x["n"], F.col("n")))["id"]).alias("other")).select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
     return near.union(far).distinct()
 
 
 def promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes allow the similarity and whose union sketch does not rule it out.
+    """Pairs whose union sketch does not rule the similarity out.
 
     The bottom of the union is a random sample of it. The estimate may fall 0.3
     short, which is beyond five standard errors; sets smaller than a sketch
     are known exactly.
     """
-    one, other = classes.select("id", "n", "sketch").toDF("a", "na", "sa"), classes.select("id", "n", "sketch").toDF("b", "nb", "sb")
-    both = pairs.join(one, "a").join(other, "b").where(
-        100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    union = both.withColumn("union", F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH))
+    one, other = classes.select("id", "sketch").toDF("a", "sa"), classes.select("id", "sketch").toDF("b", "sb")
+    union = pairs.join(one, "a").join(other, "b").withColumn("union", F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH))
     common = F.size(F.array_intersect(F.array_intersect("sa", "sb"), "union"))
     return union.where(100 * common >= (percent - 30) * F.size("union")).select("a", "b")
 

@@ -96,8 +96,10 @@ def earlier(texts: list[bytes]) -> list[np.ndarray]:
     word = np.lib.stride_tricks.as_strided(data, (size, 8), (1, 1))[cover].copy().view(">u8").ravel().astype(np.uint64)
     rank = np.zeros(size + 128, np.int64)
     rank[cover] = np.unique(word, return_inverse=True)[1]
+    left = (np.repeat(starts + sizes, sizes) - np.arange(size))[cover]
     for step in (6, 12, 24, 48):  # 8 bytes compared so far, then 14, 26, 50 and 98; steps keep to the cover
-        rank[cover] = np.unique(rank[cover] << 32 | rank[cover + step], return_inverse=True)[1]
+        those = cover[left >= 2 * step + 2]
+        rank[those] = np.unique(rank[those] << 32 | rank[those + step], return_inverse=True)[1]
     suffixes = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
     seen = np.zeros(size, bool)
     for ahead in range(3):
