@@ -233,10 +233,10 @@ def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def select_by_type(df: DataFrame, kind: str = "numeric") -> DataFrame:
-    """Project the numeric or the string columns."""
+    """Only the numeric or only the text columns, in order."""
     if kind == "numeric":
         return df.select(*[C.q(c) for c in C.numeric_columns(df)])
-    if kind == "string":
+    if kind == "text":
         return df.select(*[C.q(c) for c in C.string_columns(df)])
     raise ValueError(f"unknown column kind {kind!r}")
 

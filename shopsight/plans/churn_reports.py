@@ -15,7 +15,8 @@ def churn_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_kpis_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The churn figures as the dashboard shows them: after generic cleaning."""
-    return kpis.churn_kpis(cleaning.basic_cleaning(telco_customers(spark, folder)))
+    used = telco_customers(spark, folder).select("churn_value", "monthly_charges", "tenure_months", "churn_reason")
+    return kpis.churn_kpis(cleaning.basic_cleaning(used))
 
 
 def churn_by_contract(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions import columns as C
 from shopsight.operators import cleaning
-from shopsight.session import build_session, run_folder
+from shopsight.session import build_session, job_folder
 from shopsight.sources.csv_files import read_written, write_table
 from shopsight.sources.tables import ORDER_LINES, TELCO_CUSTOMERS, order_lines, telco_customers
 
@@ -88,23 +88,29 @@ def clean_tables(spark: SparkSession, source_folder: str, output_folder: str,
     replacing earlier output. Returns the written paths by table."""
     out = output_folder.rstrip("/")
     paths = {ORDER_LINES: f"{out}/{ORDER_LINES}", TELCO_CUSTOMERS: f"{out}/{TELCO_CUSTOMERS}"}
-    write_table(cleaning.basic_cleaning(order_lines(spark, source_folder)),
-                paths[ORDER_LINES], fmt)
+    write_table(clean_order_lines(spark, source_folder), paths[ORDER_LINES], fmt)
     write_table(cleaning.clean_churn(telco_customers(spark, source_folder)),
                 paths[TELCO_CUSTOMERS], fmt)
     return paths
 
 
+def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Generic cleaning; quantity is a double whether or not a median filled it."""
+    cleaned = cleaning.basic_cleaning(order_lines(spark, folder))
+    return cleaned.withColumn("quantity", F.col("quantity").cast("double"))
+
+
 def clean_sales_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the cleaning job into a fresh folder; the cleaned order lines."""
-    paths = clean_tables(spark, folder, run_folder(spark, "clean"))
+    """Run the cleaning job into this source's folder; the cleaned order lines."""
+    paths = clean_tables(spark, folder, job_folder(spark, "clean", folder))
     return read_written(spark, paths[ORDER_LINES])
 
 
 def clean_churn_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the cleaning job into a fresh folder; the cleaned churn export."""
-    paths = clean_tables(spark, folder, run_folder(spark, "clean"))
-    return read_written(spark, paths[TELCO_CUSTOMERS])
+    """Clean the churn export alone into its source's folder; the cleaned table."""
+    path = f"{job_folder(spark, 'clean-churn', folder)}/{TELCO_CUSTOMERS}"
+    write_table(cleaning.clean_churn(telco_customers(spark, folder)), path)
+    return read_written(spark, path)
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,14 +6,14 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.session import build_session, run_folder
+from shopsight.session import build_session, job_folder
 from shopsight.sources.feed_csv import ingest_feed
 from shopsight.sources.tables import feed_lines
 
 
 def sales_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the feed ingest into a fresh folder; the typed order lines."""
-    paths = ingest_feed(spark, feed_lines(spark, folder), run_folder(spark, "feed"))
+    paths = ingest_feed(spark, feed_lines(spark, folder), job_folder(spark, "feed", folder))
     return spark.read.parquet(paths["typed"])
 
 

@@ -26,7 +26,8 @@ def profit_trend(spark: SparkSession, folder: str) -> DataFrame:
 def sales_kpis_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Headline sales figures as the dashboard shows them: over the order lines
     after the generic cleaning (medians and modes filled in)."""
-    return kpis.sales_kpis(cleaning.basic_cleaning(order_lines(spark, folder)))
+    used = order_lines(spark, folder).select("order_id", "category", "region", "sales", "profit", "discount")
+    return kpis.sales_kpis(cleaning.basic_cleaning(used))
 
 
 def profitability_by_dimension(spark: SparkSession, folder: str) -> DataFrame:

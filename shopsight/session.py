@@ -8,6 +8,7 @@ session runs in local mode and nobody configured one.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -66,6 +67,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the work folder where each run of ``job`` over ``source`` replaces the one before."""
+    return f"{work_dir(spark)}/{job}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

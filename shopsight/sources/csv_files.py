@@ -40,17 +40,20 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], encoding: str = "la
 
     Without ``schema`` every column is read as text, ``null_tokens`` become
     NULL and all-numeric columns are promoted (bigint, else double). With a
-    schema the declared types are used as they are. ``multiline`` allows
+    schema the fields take its names and types instead, and text that does not
+    fit its type becomes NULL. ``multiline`` allows
     quoted line breaks but stops Spark from splitting a file across tasks.
     """
     reader = (spark.read.option("header", True).option("encoding", java_encoding(encoding))
               .option("escape", '"').option("multiLine", multiline)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("mode", "PERMISSIVE"))
+    tokens = list(null_tokens)
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        declared = spark.createDataFrame([], schema).schema
+        text = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in declared])).csv(path)
+        return text.select(*[F.when(~q(f.name).isin(tokens), q(f.name)).try_cast(f.dataType).alias(f.name) for f in declared])
     raw = reader.option("inferSchema", False).csv(path)
-    tokens = list(null_tokens)
     nulled = raw.select(*[
         F.when(q(c).isin(tokens), F.lit(None).cast("string")).otherwise(q(c)).alias(c)
         for c in raw.columns])

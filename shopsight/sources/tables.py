@@ -39,5 +39,13 @@ def analyst_questions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ANALYST_QUESTIONS)
 
 
+def monthly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "monthly_scores")
+
+
+def customer_links(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "customer_links")
+
+
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FEED_LINES)

@@ -94,16 +94,16 @@ def monthly_sales_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 def discount_loss_alert_stream(spark: SparkSession, source: str, schema: T.StructType,
                                sink: str, checkpoint: str, files_per_batch: int = 1,
-                               threshold: float = 0.4, duplicate_window: str = "1 day",
+                               threshold: float = 0.4, duplicate_window: str | None = None,
                                available_now: bool = True,
                                interval: str = "1 minute") -> StreamingQuery:
     """Append an alert for every arriving line sold above ``threshold``
     discount at a loss, once per row id.
 
-    Repeated deliveries of a line are exact copies with the same arrival time,
-    so de-duplication only has to remember alerting row ids within
-    ``duplicate_window`` of event time: state stays bounded however long the
-    stream runs.
+    State remembers the ids of alerting lines. With ``duplicate_window`` (for
+    example "30 days" of arrival time) older ids are forgotten, but a line that
+    first comes that much behind the newest is then dropped; by default no
+    alert is ever lost.
     """
     lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source))
@@ -111,10 +111,12 @@ def discount_loss_alert_stream(spark: SparkSession, source: str, schema: T.Struc
     alerts = (lines.where((d > threshold) & (p < 0))
               .select("row_id", "order_id", "customer_id", d.alias("discount"),
                       p.alias("profit"), "ingested_at")
-              .withColumn("_t", F.col("ingested_at").cast("timestamp"))
-              .withWatermark("_t", duplicate_window)
-              .dropDuplicatesWithinWatermark(["row_id"])
-              .drop("_t"))
+              .withColumn("_t", F.col("ingested_at").cast("timestamp")))
+    if duplicate_window:
+        alerts = alerts.withWatermark("_t", duplicate_window).dropDuplicatesWithinWatermark(["row_id"])
+    else:
+        alerts = alerts.dropDuplicates(["row_id"])
+    alerts = alerts.drop("_t")
     writer = (alerts.writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _start(writer, available_now, interval)
@@ -124,19 +126,20 @@ def discount_loss_alert_stream(spark: SparkSession, source: str, schema: T.Struc
 
 def question_routing_stream(spark: SparkSession, source: str, schema: T.StructType,
                             sink: str, checkpoint: str, files_per_batch: int = 1,
-                            lateness: str = "1 day", available_now: bool = True,
+                            lateness: str | None = None, available_now: bool = True,
                             interval: str = "1 minute") -> StreamingQuery:
     """Count questions per calendar day of asking and route, per micro-batch.
 
-    The watermark on the asking time closes days once they are ``lateness``
-    behind the newest question, so state holds only the open days.
+    State holds one count per day and route. With ``lateness`` (for example
+    "7 days") days that far behind the newest question are closed and later
+    questions for them are dropped; by default every question counts.
     """
     qs = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
           .parquet(source))
-    routed = (qs.where(F.col("question").isNotNull())
-              .withColumn("_t", F.col("asked_at").cast("timestamp"))
-              .withWatermark("_t", lateness)
-              .groupBy(F.window("_t", "1 day").alias("w"), route(F.col("question")).alias("route"))
+    asked = qs.where(F.col("question").isNotNull()).withColumn("_t", F.col("asked_at").cast("timestamp"))
+    if lateness:
+        asked = asked.withWatermark("_t", lateness)
+    routed = (asked.groupBy(F.window("_t", "1 day").alias("w"), route(F.col("question")).alias("route"))
               .agg(F.count(F.lit(1)).alias("questions"))
               .select(F.to_date(F.col("w.start")).alias("day"), "route", "questions"))
     writer = (routed.writeStream.outputMode("update").foreachBatch(_batch_writer(sink))
