@@ -34,10 +34,11 @@ class Remembered(dict):
         self.encode, self.known, self.most = encode, known or {}, most
 
     def learn(self, words: list) -> None:
-        new = list(set(words).difference(self))
+        words = set(words)
+        new = [w for w in words if w not in self]
         if new:
             if len(self) + len(new) > len(self.known) + self.most:
                 self.clear()
                 self.update(self.known)
-                new = list(set(words).difference(self))
+                new = [w for w in words if w not in self]
             self.update(zip(new, self.encode(new)))
