@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopsight.llm.text import documents
-from shopsight.llm.token_cache import Remembered, load_tokenizer, read_tokenizer
+from shopsight.llm.token_cache import Remembered, kept, load_tokenizer, read_tokenizer
 from shopsight.session import cut_lineage
 
 ROWS_PER_TASK = 1_000_000
@@ -63,10 +63,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
         tokenizer = load_tokenizer(shared.value)
 
         def encode(words: list[bytes]) -> list[bytes]:
-            found = tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
+            found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
             return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-        known = Remembered(encode)
+        known = kept(("ids", shared.value), lambda: Remembered(encode))
         for batch in batches:
             rows = []
             for row, value in enumerate(batch.column("text").to_pylist()):
@@ -120,8 +120,26 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         (F.col("start_at") + nth % F.col("each") * F.col("length")).cast("long").alias("offset"))
 
 
-def plan(counts: dict[int, int], capacity: int, sizes: int = 24) -> list[Slot]:
-    """Places for ``counts[length]`` pieces of each length in as few sequences as the scheme finds."""
+def plan(counts: dict[int, int], capacity: int) -> list[Slot]:
+    """Places for ``counts[length]`` pieces of each length in as few sequences as the scheme finds.
+
+    More sizes waste less on rounding but leave more pieces over, so a few
+    numbers of sizes are tried until the sequences are as full as can be. The
+    knapsack's effort, sizes times capacity, limits how many.
+    """
+    best, fewest = [], float("inf")
+    for sizes in (n for n in (12, 24, 60, 150) if n * capacity <= 250_000 or n == 12):
+        slots = plan_sizes(counts, capacity, sizes)
+        used = max((s.first_sequence + -(-s.items // s.each) for s in slots), default=0)
+        if used < fewest:
+            best, fewest = slots, used
+        if fewest <= -(-sum(x * n for x, n in counts.items()) // capacity):
+            break
+    return best
+
+
+def plan_sizes(counts: dict[int, int], capacity: int, sizes: int) -> list[Slot]:
+    """The scheme with a given number of sizes."""
     taken: dict[int, int] = defaultdict(int)
     slots: list[Slot] = []
     gaps: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free tokens -> (first sequence, how many)

@@ -29,7 +29,7 @@ class Remembered(dict):
     once there are ``most`` of them, which bounds a worker's memory.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable], known: dict | None = None, most: int = 400_000):
+    def __init__(self, encode: Callable[[list], Iterable], known: dict | None = None, most: int = 800_000):
         super().__init__(known or {})
         self.encode, self.known, self.most = encode, known or {}, most
 
@@ -42,3 +42,14 @@ class Remembered(dict):
                 self.update(self.known)
                 new = [w for w in words if w not in self]
             self.update(zip(new, self.encode(new)))
+
+
+_kept: dict = {}
+
+
+def kept(key: tuple, make: Callable[[], Remembered]) -> Remembered:
+    """The worker's cache for ``key``, which outlives a task; a new key replaces the one before."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]

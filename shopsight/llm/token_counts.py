@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.llm.text import documents
-from shopsight.llm.token_cache import Remembered, load_tokenizer, read_tokenizer
+from shopsight.llm.token_cache import Remembered, kept, load_tokenizer, read_tokenizer
 
 #: A space after another character than white space always starts a pre-token.
 PIECE_START = re.compile(r"(?<=[^\s\x1c-\x1f]) ")
@@ -63,9 +63,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
         tokenizer = load_tokenizer(definition)
 
         def lengths(pieces: list[str]) -> list[int]:
-            return [len(x) for x in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+            return [len(x) for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-        known = Remembered(lambda pieces: lengths([" " + x for x in pieces]), table)
+        known = kept(("counts", definition), lambda: Remembered(lambda pieces: lengths([" " + x for x in pieces]), table))
         for batch in batches:
             counts = []
             for value in batch.column("text").to_pylist():
