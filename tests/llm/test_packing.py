@@ -14,6 +14,17 @@ from shopsight.llm import packing
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def fewest(lengths, capacity):
+    """A lower bound: long pieces cannot share a sequence, and middling ones only fit their gaps in part."""
+    best = 0
+    for small in range(capacity // 2 + 1):
+        alone = [x for x in lengths if x > capacity - small]
+        half = [x for x in lengths if capacity // 2 < x <= capacity - small]
+        rest = sum(x for x in lengths if small <= x <= capacity // 2)
+        best = max(best, len(alone) + len(half) + max(0, -(-(rest - len(half) * capacity + sum(half)) // capacity)))
+    return best
+
+
 def check_plan(counts, capacity):
     slots = packing.plan(dict(counts), capacity)
     spans, ranks = defaultdict(list), defaultdict(list)
@@ -65,7 +76,7 @@ def test_documents(spark, tiny):
         parts.sort()
         assert parts[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(parts, parts[1:]))
         assert sum(parts[-1]) <= 512
-    assert len(spans) <= 1.01 * sum(r.length for r in rows) / 512 + 1
+    assert len(spans) <= 1.01 * fewest([r.length for r in rows], 512) + 1
 
 
 def test_empty_table(spark):
