@@ -11,9 +11,10 @@ three by hardly anybody but copies. Of two sets with a similarity of 0.8, the
 chance to share no run among 48 values is below one in ten million.
 
 Documents with equal sets are one class from the start. In a long list, which a
-much-copied text produces, members are not paired with each other but with the
-list's most typical members: edited copies resemble the original more than one
-another, and what they have in common lies there.
+much-copied text produces, members are not all paired with each other. Each
+meets those of the list's most typical members that its sketch resembles most:
+edited copies resemble the original more than one another, and what they have in
+common lies there. The work stays linear in the length of the list.
 """
 
 from __future__ import annotations
@@ -27,9 +28,12 @@ from shopsight.session import cut_lineage
 
 SKETCH = 48
 RUN = 3
-#: Longest list in which all members are paired; longer ones have ``TYPICAL`` members that the others meet.
+#: Longest list in which all members are paired; longer ones have ``TYPICAL`` members, and every other meets ``BEST`` of them.
 SHORT_LIST = 64
-TYPICAL = 32
+TYPICAL = 64
+BEST = 24
+#: Members of a long list that share a key.
+PART = 1000
 
 
 def shingles(text: Column, size: int) -> Column:
@@ -71,14 +75,8 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
     classes = cut_lineage(sketched.where("class is not null and doc_id is not null").groupBy("class").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
 
-    pairs = cut_lineage(promising(candidates(classes, percent), classes, percent))
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    whole = (texts.join(needed, "doc_id", "left_semi").select("doc_id", shingles(F.col("text"), shingle).alias("set"))
-             .dropDuplicates(["doc_id"]))
-    shared = F.size(F.array_intersect("set", "other"))
-    links = (pairs.join(whole.toDF("a", "set"), "a").join(whole.toDF("b", "other"), "b")
-             .where(100 * shared >= percent * (F.size("set") + F.size("other") - shared)).select("a", "b"))
-    components = connected_components(links)
+    pairs = promising(candidates(classes, percent), classes, percent)
+    components = connected_components(confirmed(pairs, texts, shingle, percent))
     named = classes.select("class", "id").join(components, "id", "left").select(
         "class", F.coalesce("component_id", "id").alias("component_id"))
     return sketched.join(named, "class", "left").select(
@@ -91,38 +89,75 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     entries = classes.select("id", "n", F.explode(F.array_distinct(runs(F.col("sketch"), F.col("n")))).alias("run"))
     lists = entries.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
     entries = cut_lineage(entries.join(lists, "run"))
-    alike = lambda one, other: 100 * F.least(one, other) >= percent * F.greatest(one, other)
     short = entries.where(F.col("members") <= SHORT_LIST).select("run", "id", "n")
     near = short.toDF("run", "a", "na").join(short.toDF("run", "b", "nb"), "run").where(
-        (F.col("a") < F.col("b")) & alike(F.col("na"), F.col("nb"))).select("a", "b")
+        (F.col("a") < F.col("b")) & alike(F.col("na"), F.col("nb"), percent)).select("a", "b")
 
-    # The more of its runs others share, the closer a document is to what a group has in common.
+    # Similar sets share several runs. If one of these has a short list, that list has paired them; so only documents
+    # with several long lists matter here. Each meets typical members of its longest and of its shortest one.
     long = entries.where(F.col("members") > SHORT_LIST)
-    typical = long.groupBy("id").agg(F.sum("members").alias("weight"))
-    seats = long.join(typical, "id").groupBy("run", F.pmod(F.xxhash64("id"), F.lit(TYPICAL)).alias("seat")).agg(
-        F.max_by(F.struct("id", "n"), F.struct("weight", "id")).alias("other")).groupBy("run").agg(F.collect_list("other").alias("others"))
-    # A document meets the typical members of its longest and of its shortest long list, if their sizes allow it.
-    order = F.struct("members", "run")
-    met = long.groupBy("id", "n").agg(F.array_distinct(F.array(F.max_by("run", order), F.min_by("run", order))).alias("runs"))
-    others = met.select("id", "n", F.explode("runs").alias("run")).join(seats, "run").groupBy("id", "n").agg(
-        F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
-    far = others.select("id", F.explode(F.filter(
-        "others", lambda x: (x["id"] != F.col("id")) & alike(x["n"], F.col("n")))["id"]).alias("other")).select(
+    enough = long.groupBy("id", "n").count().where(F.col("count") >= fewest_shared(F.col("n"))).select("id")
+    long = cut_lineage(long.join(enough, "id", "left_semi"))
+    order, own = F.struct("members", "run"), F.struct("run", F.ceil(F.col("members") / PART).alias("parts"))
+    described = classes.select("id", "n", "sketch")
+    met = long.groupBy("id").agg(F.array_distinct(F.array(F.max_by(own, order), F.min_by(own, order))).alias("lists")).select(
+        "id", F.inline("lists"))
+    guests = met.join(described, "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    # The more of its runs others share, the closer a document is to what a group has in common.
+    weights = long.groupBy("id").agg(F.sum("members").alias("weight"))
+    seats = (long.select("run", "id").join(met.select("run", "parts").distinct(), "run").join(weights, "id")
+             .groupBy("run", "parts", F.pmod(F.xxhash64("id"), F.lit(TYPICAL)).alias("seat"))
+             .agg(F.max_by("id", F.struct("weight", "id")).alias("id")).join(described, "id")
+             .groupBy("run", "parts").agg(F.collect_list(F.struct("id", "n", "sketch")).alias("others"))
+             .select("run", "others", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
+    able = F.filter("others", lambda x: (x["id"] != F.col("id")) & alike(x["n"], F.col("n"), percent))
+    ranked = F.sort_array(F.transform(able, lambda x: F.struct(
+        likeness(x["sketch"], F.col("sketch")).alias("likeness"), x["id"].alias("id"))), False)
+    far = guests.join(seats, ["run", "part"]).select("id", F.explode(F.slice(ranked, 1, BEST)["id"]).alias("other")).select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
     return near.union(far).distinct()
 
 
+def fewest_shared(n: Column) -> Column:
+    """Runs that a set of ``n`` shares with any set of a similarity of 0.8, at the least.
+
+    Whole sets in a sketch share at least 0.4 n - 2 runs. Sketches of larger ones share
+    fewer than four with a chance of one in 80,000.
+    """
+    return F.least(F.lit(4), F.greatest(F.lit(1), F.floor(0.4 * n) - 2))
+
+
+def alike(one: Column, other: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be so similar."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+
+def likeness(one: Column, other: Column) -> Column:
+    """Estimated similarity of two sets: the bottom of their union is a random sample of it."""
+    union = F.slice(F.array_sort(F.array_union(one, other)), 1, SKETCH)
+    return F.size(F.array_intersect(F.array_intersect(one, other), union)) / F.size(union)
+
+
 def promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose union sketch does not rule the similarity out.
+    """Pairs whose sketches do not rule the similarity out.
 
-    The bottom of the union is a random sample of it. The estimate may fall 0.3
-    short, which is beyond five standard errors; sets smaller than a sketch
-    are known exactly.
+    The estimate may fall 0.3 short, which is beyond five standard errors; sets
+    smaller than a sketch are known exactly.
     """
     one, other = classes.select("id", "sketch").toDF("a", "sa"), classes.select("id", "sketch").toDF("b", "sb")
-    union = pairs.join(one, "a").join(other, "b").withColumn("union", F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH))
-    common = F.size(F.array_intersect(F.array_intersect("sa", "sb"), "union"))
-    return union.where(100 * common >= (percent - 30) * F.size("union")).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").where(
+        likeness(F.col("sa"), F.col("sb")) >= (percent - 30) / 100).select("a", "b")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets are similar."""
+    pairs = cut_lineage(pairs)
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    whole = (texts.join(needed, "doc_id", "left_semi").select("doc_id", shingles(F.col("text"), shingle).alias("set"))
+             .dropDuplicates(["doc_id"]))
+    shared = F.size(F.array_intersect("set", "other"))
+    return (pairs.join(whole.toDF("a", "set"), "a").join(whole.toDF("b", "other"), "b")
+            .where(100 * shared >= percent * (F.size("set") + F.size("other") - shared)).select("a", "b"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id",
