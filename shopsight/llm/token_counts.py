@@ -35,9 +35,10 @@ def frequent_pieces(texts: DataFrame, most: int = 8_192) -> list[str]:
     partial = pieces.groupBy((F.spark_partition_id() % 512).alias("part")).agg(sketch).select("sketch")
     # Sketches cannot be merged out of nothing, so an empty piece stands in for an empty corpus.
     nothing = texts.sparkSession.range(1).select(F.lit("").alias("piece")).agg(sketch)
-    row = partial.union(nothing).agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {2 * most}), {most})")).first()
-    return [x["item"] for x in row[0] if x["item"]]
+    # Grouped by a constant, since a partition without sketches could not join in a plain total.
+    row = partial.union(nothing).groupBy(F.lit(0).alias("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {2 * most}), {most})").alias("frequent")).first()
+    return [x["item"] for x in row["frequent"] if x["item"]]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",

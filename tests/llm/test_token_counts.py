@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopsight.llm.token_cache import Remembered
-from shopsight.llm.token_counts import count_tokens
+from shopsight.llm.token_counts import count_tokens, frequent_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -37,3 +37,14 @@ def test_cache_forgets_but_stays_right():
         seen.learn([word, "known"])
         assert seen[word] == len(word) and seen["known"] == 5
     assert len(seen) <= 4
+
+
+def test_empty_partitions(spark):
+    """Few pieces over many partitions leave some of them without any sketch to merge."""
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        texts = spark.createDataFrame([(1, "a b a"), (2, None)], "doc_id long, text string")
+        assert sorted(frequent_pieces(texts.select("text"))) == ["a", "b"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
