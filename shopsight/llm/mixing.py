@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopsight.llm.text import words
+from shopsight.session import cut_lineage
 
 #: Ranges of the seeded order in which a source's tokens are summed up, so that no source has to fit a task.
 RANGES = 4096
+#: Parts into which a source's documents are dealt when they meet its budget.
+PARTS = 64
 
 
 def budgets(leaves: DataFrame, weights: Mapping[tuple[str, ...], float], budget: int, depth: int) -> DataFrame:
@@ -77,13 +80,17 @@ def mix(docs: DataFrame, levels: list[Column], weights: Mapping[tuple[str, ...],
     tokens take part in whole epochs. An empty table gives an empty mixture.
     """
     path = F.array(*[F.coalesce(c.cast("string"), F.lit("")) for c in levels])
-    sized = docs.select(F.col(doc_id).alias("doc_id"), path.alias("path"),
-                        F.size(words(F.coalesce(F.col(text), F.lit("")))).cast("long").alias("n_tokens"))
+    # Written out once: every use below would read and split all texts again.
+    sized = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), path.alias("path"),
+                                    F.size(words(F.coalesce(F.col(text), F.lit("")))).cast("long").alias("n_tokens")))
     leaves = sized.groupBy("path").agg(F.sum("n_tokens").alias("tokens")).withColumn("capacity", F.col("tokens") * epochs)
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     planned = (budgets(leaves, weights, int(total * share), len(levels)).where("budget > 0")
                .select("path", F.expr("budget div tokens").alias("whole"), (F.col("budget") % F.col("tokens")).alias("part")))
-    drawn = sized.join(planned, "path").withColumn("draw", F.xxhash64("doc_id", F.lit(seed), "whole"))
+    # A source may hold most documents, so its budget goes to each of its parts.
+    dealt = planned.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    drawn = sized.withColumn("deal", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")).join(
+        dealt, ["path", "deal"]).withColumn("draw", F.xxhash64("doc_id", F.lit(seed), "whole"))
     drawn = drawn.withColumn("range", F.shiftright("draw", 52) + RANGES // 2)
     ranges = drawn.groupBy("path", "range").agg(F.sum("n_tokens").alias("sum"))
     earlier = F.coalesce(F.sum("sum").over(
