@@ -32,6 +32,10 @@ RUN = 3
 SHORT_LIST = 64
 TYPICAL = 64
 BEST = 24
+#: Per cent by which an estimate may fall short, which is beyond five standard errors.
+SLACK = 30
+#: Ids that are sent to every task, some 10 MB; more are joined by a shuffle.
+FEW_IDS = 1_000_000
 #: Members of a long list that share a key.
 PART = 1000
 
@@ -75,8 +79,7 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
     classes = cut_lineage(sketched.where("class is not null and doc_id is not null").groupBy("class").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
 
-    pairs = promising(candidates(classes, percent), classes, percent)
-    components = connected_components(confirmed(pairs, texts, shingle, percent))
+    components = connected_components(confirmed(candidates(classes, percent), texts, shingle, percent))
     named = classes.select("class", "id").join(components, "id", "left").select(
         "class", F.coalesce("component_id", "id").alias("component_id"))
     return sketched.join(named, "class", "left").select(
@@ -85,13 +88,13 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
 
 
 def candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that inverted lists bring together and whose sizes allow the similarity."""
+    """Distinct pairs (a, b), a < b, that inverted lists bring together and whose sizes and sketches allow the similarity."""
     entries = classes.select("id", "n", F.explode(F.array_distinct(runs(F.col("sketch"), F.col("n")))).alias("run"))
     lists = entries.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
     entries = cut_lineage(entries.join(lists, "run"))
     short = entries.where(F.col("members") <= SHORT_LIST).select("run", "id", "n")
     near = short.toDF("run", "a", "na").join(short.toDF("run", "b", "nb"), "run").where(
-        (F.col("a") < F.col("b")) & alike(F.col("na"), F.col("nb"), percent)).select("a", "b")
+        (F.col("a") < F.col("b")) & alike(F.col("na"), F.col("nb"), percent)).select("a", "b").distinct()
 
     # Similar sets share several runs. If one of these has a short list, that list has paired them; so only documents
     # with several long lists matter here. Each meets typical members of its longest and of its shortest one.
@@ -113,9 +116,11 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     able = F.filter("others", lambda x: (x["id"] != F.col("id")) & alike(x["n"], F.col("n"), percent))
     ranked = F.sort_array(F.transform(able, lambda x: F.struct(
         likeness(x["sketch"], F.col("sketch")).alias("likeness"), x["id"].alias("id"))), False)
-    far = guests.join(seats, ["run", "part"]).select("id", F.explode(F.slice(ranked, 1, BEST)["id"]).alias("other")).select(
+    far = guests.join(seats, ["run", "part"]).select(
+        "id", F.inline(F.slice(ranked, 1, BEST)).alias("likeness", "other")).where(
+        F.col("likeness") >= (percent - SLACK) / 100).select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    return near.union(far).distinct()
+    return promising(near, classes, percent).union(far).distinct()
 
 
 def fewest_shared(n: Column) -> Column:
@@ -141,18 +146,19 @@ def likeness(one: Column, other: Column) -> Column:
 def promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sketches do not rule the similarity out.
 
-    The estimate may fall 0.3 short, which is beyond five standard errors; sets
-    smaller than a sketch are known exactly.
+    Sets smaller than a sketch are known exactly.
     """
     one, other = classes.select("id", "sketch").toDF("a", "sa"), classes.select("id", "sketch").toDF("b", "sb")
     return pairs.join(one, "a").join(other, "b").where(
-        likeness(F.col("sa"), F.col("sb")) >= (percent - 30) / 100).select("a", "b")
+        likeness(F.col("sa"), F.col("sb")) >= (percent - SLACK) / 100).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar."""
     pairs = cut_lineage(pairs)
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    needed = cut_lineage(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    if needed.count() <= FEW_IDS:
+        needed = F.broadcast(needed)
     whole = (texts.join(needed, "doc_id", "left_semi").select("doc_id", shingles(F.col("text"), shingle).alias("set"))
              .dropDuplicates(["doc_id"]))
     shared = F.size(F.array_intersect("set", "other"))
