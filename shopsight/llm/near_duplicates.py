@@ -14,7 +14,13 @@ Documents with equal sets are one class from the start. In a long list, which a
 much-copied text produces, members are not all paired with each other. Each
 meets those of the list's most typical members that its sketch resembles most:
 edited copies resemble the original more than one another, and what they have in
-common lies there. The work stays linear in the length of the list.
+common lies there. This joins most of a group with work that is linear in the
+length of the list.
+
+Links that remain, between members of a long list that are still apart, are then
+searched for exactly. With all shingles in one order, rarest first, two similar
+sets share one among the first fifth of each, and their places there bound how
+much else they can share.
 """
 
 from __future__ import annotations
@@ -79,7 +85,11 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
     classes = cut_lineage(sketched.where("class is not null and doc_id is not null").groupBy("class").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
 
-    components = connected_components(confirmed(candidates(classes, percent), texts, shingle, percent))
+    entries = inverted_lists(classes)
+    components = connected_components(confirmed(candidates(classes, entries, percent), texts, shingle, percent))
+    missed = cut_lineage(confirmed(still_apart(entries, components, texts, shingle, percent), texts, shingle, percent))
+    if not missed.isEmpty():
+        components = connected_components(missed.union(components.select("id", "component_id")))
     named = classes.select("class", "id").join(components, "id", "left").select(
         "class", F.coalesce("component_id", "id").alias("component_id"))
     return sketched.join(named, "class", "left").select(
@@ -87,11 +97,15 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that inverted lists bring together and whose sizes and sketches allow the similarity."""
+def inverted_lists(classes: DataFrame) -> DataFrame:
+    """(run, id, n, members) of every run that several classes have."""
     entries = classes.select("id", "n", F.explode(F.array_distinct(runs(F.col("sketch"), F.col("n")))).alias("run"))
     lists = entries.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
-    entries = cut_lineage(entries.join(lists, "run"))
+    return cut_lineage(entries.join(lists, "run"))
+
+
+def candidates(classes: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that inverted lists bring together and whose sizes and sketches allow the similarity."""
     short = entries.where(F.col("members") <= SHORT_LIST).select("run", "id", "n")
     near = short.toDF("run", "a", "na").join(short.toDF("run", "b", "nb"), "run").where(
         (F.col("a") < F.col("b")) & alike(F.col("na"), F.col("nb"), percent)).select("a", "b").distinct()
@@ -123,6 +137,36 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     return promising(near, classes, percent).union(far).distinct()
 
 
+def still_apart(entries: DataFrame, components: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of different components, with all similar ones whose common runs have long lists."""
+    placed = entries.where(F.col("members") > SHORT_LIST).join(components, "id", "left").select(
+        "run", "id", F.coalesce("component_id", "id").alias("component"))
+    mixed = placed.groupBy("run").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    members = cut_lineage(placed.join(mixed, "run", "left_semi").select(F.col("id").alias("doc_id"), "component").distinct())
+    sets = texts.join(F.broadcast(members) if members.count() <= FEW_IDS else members, "doc_id").select(
+        F.col("doc_id").alias("id"), "component", shingles(F.col("text"), shingle).alias("set")).dropDuplicates(["id"])
+    held = cut_lineage(sets.select("id", "component", F.explode("set").alias("shingle")))
+    spread = held.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.sum("count").alias("holders"), F.count("*").alias("components"), F.max_by("component", F.struct("count", "component")).alias("main"))
+    ordered = held.join(spread, "shingle").groupBy("id", "component").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle", "components", "main"))).alias("set"))
+    n = F.size("set")
+    first = ordered.select("id", "component", n.alias("n"), F.posexplode(F.slice("set", F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)).alias("place", "x"))
+    first = cut_lineage(first.where("x.components > 1").select("id", "component", "n", "place", "x.shingle", "x.main"))
+
+    # All but the members of a shingle's largest component meet everybody who has it, in parts of bounded size.
+    parts = first.groupBy("shingle").agg(F.ceil(F.count("*") / PART).alias("parts"))
+    first = first.join(parts, "shingle")
+    hosts = first.select("shingle", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.col("id").alias("other"),
+                         F.col("component").alias("theirs"), F.col("n").alias("m"), F.col("place").alias("at"))
+    guests = first.where("component != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    # If this is the first shingle that both have, they share at most what follows it in either.
+    most = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("at"))
+    return guests.join(hosts, ["shingle", "part"]).where(
+        (F.col("component") != F.col("theirs")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("m")))).select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def fewest_shared(n: Column) -> Column:
     """Runs that a set of ``n`` shares with any set of a similarity of 0.8, at the least.
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from shopsight.llm import near_duplicates
 from shopsight.llm.near_duplicates import drop_near_duplicates, label_near_duplicates
 
 
@@ -52,6 +53,21 @@ def test_components_match_all_pairs(spark, size):
     assert got == brute_force(rows, size)
 
 
+def test_no_link_is_lost_in_long_lists(spark, monkeypatch):
+    """Copies of copies, some similar only to another copy that is not typical."""
+    monkeypatch.setattr(near_duplicates, "SHORT_LIST", 4)
+    monkeypatch.setattr(near_duplicates, "TYPICAL", 1)
+    monkeypatch.setattr(near_duplicates, "PART", 10)
+    draw = random.Random(3)
+    original = [f"v{i}" for i in range(150)]
+    texts = [edited(original, draw, draw.randint(1, 12)) for _ in range(100)]  # made-up texts
+    texts += [edited(draw.choice(texts).split(), draw, draw.randint(1, 8)) for _ in range(100)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in label_near_duplicates(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, None), (2, "w " * 200_000)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in label_near_duplicates(docs).collect())
