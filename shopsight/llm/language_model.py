@@ -7,12 +7,15 @@ by their looks (script, punctuation, length), within which a word's
 probability follows its count in the whole corpus, so every word ever seen has
 its own probability and unseen words share one.
 
-The network is fitted on a bounded sample. The counts, which decide most of the
-vocabulary, come from all training documents.
+The network learns from all training documents. They are dealt into shares of
+bounded size; in each round every share trains the same network further, and the
+results are averaged by their number of words.
 """
 
 from __future__ import annotations
 
+import copy
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,10 @@ from shopsight.session import cut_lineage
 END = " "
 LOOKS = 16
 PUNCTUATION = ".,;:!?"
+#: Words that one task trains on in a round, about; a smaller corpus is one share.
+SHARE = 400_000
+ROUNDS = 2
+RATE = 0.01
 ASCII_LOWER = str.maketrans(UPPER, LOWER)
 
 
@@ -54,15 +61,14 @@ class Vocabulary(dict):
 
 
 def score_likelihood(docs: DataFrame, train: Column, frequent: int = 4096, known: int = 100_000,
-                     most_documents: int = 2_000, width: int = 24, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                     width: int = 24, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score), one row per document.
 
     ``train`` says, from doc_id, which documents the model may learn from. Both
     scores are log10 probabilities: ``base_score`` that of independent words
     with add-one counts, ``score`` the network's. The network predicts the
-    ``frequent`` most frequent words one by one and is fitted on at most
-    ``most_documents`` documents, drawn by a hash of the id. ``known`` is how
-    many words each task keeps in memory; the others' counts are joined.
+    ``frequent`` most frequent words one by one. ``known`` is how many words
+    each task keeps in memory; the others' counts are joined.
     Null and empty texts consist of the end mark. Rows that repeat an id count
     as copies of one document, and rows without an id are left out.
     """
@@ -90,10 +96,7 @@ def score_likelihood(docs: DataFrame, train: Column, frequent: int = 4096, known
 
     network = Network(ranges(np.array([table[w] for w in head], float), 48), LOOKS,
                       np.array([*(table[w] for w in head), *mass], float), width)
-    sample = learned.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most_documents).select("text").collect()
-    lookup = Vocabulary(vocabulary, len(order))
-    stream = [seen_as[lookup[w]] for r in sample for w in [*split(r["text"]), END]]
-    network.fit(np.array(stream, np.int32), vocabulary[END])
+    train_network(network, learned, vocabulary, seen_as, -(-int(total) // SHARE))
     shared = texts.sparkSession.sparkContext.broadcast((network, vocabulary, seen_as, log_count, np.log10(mass)))
     kind = texts.schema["doc_id"].dataType
 
@@ -138,6 +141,40 @@ def score_likelihood(docs: DataFrame, train: Column, frequent: int = 4096, known
         (F.max("score") + rare_logs).alias("score"))
 
 
+def train_network(network: Network, learned: DataFrame, vocabulary: dict[str, int], seen_as: np.ndarray, shares: int) -> None:
+    """Fit ``network`` on all texts, in ``shares`` tasks at a time. The driver holds one set of weights, and a few while they are added."""
+    if not shares:
+        return
+    context = learned.sparkSession.sparkContext
+    order = F.xxhash64("doc_id", "text")
+    dealt = learned.select("doc_id", "text").repartition(shares, order).sortWithinPartitions(order, "doc_id", "text").select("text")
+    words_of = context.broadcast((vocabulary, seen_as))
+
+    for turn in range(ROUNDS):
+        start = context.broadcast(network)
+        rates = {"rate": RATE * (1 - turn / ROUNDS), "last": RATE * (1 - (turn + 1) / ROUNDS)}
+
+        def train(batches: Iterator[pa.RecordBatch], start=start, rates=rates) -> Iterator[pa.RecordBatch]:
+            vocabulary, seen_as = words_of.value
+            lookup = Vocabulary(vocabulary, len(vocabulary))
+            ids = [seen_as[np.fromiter(map(lookup.__getitem__, [*split(t), END]), np.int32)]
+                   for batch in batches for t in batch.column("text").to_pylist()]
+            if ids:
+                own, stream = copy.deepcopy(start.value), np.concatenate(ids)
+                own.fit(stream, vocabulary[END], passes=1, **rates)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([len(stream)], pa.int64()), pa.array([pickle.dumps(own.p)], pa.binary())], names=["n", "weights"])
+
+        def add(one: tuple, other: tuple) -> tuple:
+            return one[0] + other[0], {k: v + other[1][k] for k, v in one[1].items()}
+
+        def weighted(row) -> tuple:
+            return row["n"], {k: v.astype(np.float64) * row["n"] for k, v in pickle.loads(row["weights"]).items()}
+
+        n, sums = dealt.mapInArrow(train, "n long, weights binary").rdd.map(weighted).treeReduce(add)
+        network.p = {k: (v / n).astype(np.float32) for k, v in sums.items()}
+
+
 def split(text: str) -> list[str]:
     """Lower-cased words, as ``text.words`` finds them."""
     return [w.decode() for w in text.translate(ASCII_LOWER).encode().split()]

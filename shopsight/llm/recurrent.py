@@ -69,8 +69,12 @@ class Network:
                 back[those] += exps @ self.p["word"][:, a:b].T
         return logp, back
 
-    def fit(self, stream: np.ndarray, end: int, passes: int = 2, lanes: int = 64, window: int = 24, rate: float = 0.01) -> None:
-        """Truncated backpropagation: states run on from window to window, gradients do not."""
+    def fit(self, stream: np.ndarray, end: int, passes: int = 2, lanes: int = 64, window: int = 24, rate: float = 0.01,
+            last: float = 0.0) -> None:
+        """Truncated backpropagation: states run on from window to window, gradients do not.
+
+        The rate falls evenly from ``rate`` to ``last``.
+        """
         length = len(stream) // lanes
         if length < 2:
             return
@@ -102,7 +106,7 @@ class Network:
                     grads["state"] += before.T @ inner
                     dh = dh * keep + inner @ self.p["state"].T + back[t * lanes:(t + 1) * lanes]
                 steps += 1
-                speed = rate * (1 - steps / (planned + 1))
+                speed = rate + (last - rate) * steps / (planned + 1)
                 for k, g in grads.items():
                     g /= ids.size
                     first[k] += 0.1 * (g - first[k])

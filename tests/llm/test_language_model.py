@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from shopsight.llm import language_model
 from shopsight.llm.language_model import looks, looks_of, score_likelihood
 from shopsight.llm.recurrent import Network, ranges
 
@@ -39,6 +40,16 @@ def test_scores(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_network_learns_from_all_documents(spark, monkeypatch):
+    """Two words alternate, but only in made-up documents that come last by the hash of their ids."""
+    monkeypatch.setattr(language_model, "SHARE", 150_000)
+    ids = [r.id for r in spark.range(2_800).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(i, "z" if k < 2_000 else "x y " * 200) for k, i in enumerate(ids)] + [(2_800, "x y " * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    row = score_likelihood(docs, F.col("doc_id") < 2_800).where("doc_id = 2800").first()
+    assert row.score > 0.5 * row.base_score
+
+
 def test_probabilities_of_one_word_texts_sum_to_one(spark):
     """Every known word and one unseen word for each class of looks, as first words of a text."""
     docs = spark.createDataFrame([(0, "a b b ccccc dddddd, é x. x."), (1, "b b a")], "doc_id long, text string")
