@@ -16,6 +16,7 @@ compares. Memory is bounded by the text that a task sorts at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ LENGTH = 100
 GRAM = 24
 #: Bytes that a task hashes or sorts at a time.
 CHUNK = 4_000_000
-#: Stretches of one bucket that go to one task; a larger bucket is sorted in shares first.
+#: Stretches of one bucket that are sorted together; a larger bucket is sorted in shares first.
 BUCKET = 20_000
 
 
@@ -182,7 +183,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                      pa.array(start[keep]), pa.array(start[keep]), pa.array(cut, pa.binary())], names=names)
 
     def sort(final: bool):
-        """Marks repeats within each bucket; what a bucket's share leaves unmarked goes on to the last round."""
+        """Marks repeats within each bucket, or share of one.
+
+        What a share leaves unmarked goes on to the last round as single strings, each
+        a bucket of its own, which holds no more copies than there were shares.
+        """
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, size, last = [], 0, None
             for batch in batches:
@@ -190,25 +195,34 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     if row[5] is None:
                         held.append(row)
                         continue
-                    if size >= CHUNK and row[1] != last:
-                        yield emit(held)
+                    if size >= CHUNK and (row[1], row[4]) != last:
+                        yield from emit(held)
                         held, size = [], 0
                     held.append(row)
-                    size, last = size + len(row[5]), row[1]
+                    size, last = size + len(row[5]), (row[1], row[4])
             if held:
-                yield emit(held)
+                yield from emit(held)
+
+        def pack(out: list[tuple]) -> pa.RecordBatch:
+            columns = list(zip(*out)) or [()] * 6
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-        def emit(rows: list[tuple]) -> pa.RecordBatch:
+        def emit(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
             out = [r for r in rows if r[5] is None]
             rows = sorted((r for r in rows if r[5] is not None), key=lambda r: (r[0], r[3]))
             # A row that comes twice, because its document does, is no repeat of itself.
             rows = [r for i, r in enumerate(rows) if not i or (r[0], r[3]) != (rows[i - 1][0], rows[i - 1][3])]
-            for (row_id, gram, shares, start, _, part), flags in zip(rows, repeated([r[5] for r in rows]) if rows else []):
+            for (row_id, _, shares, start, _, part), flags in zip(rows, repeated([r[5] for r in rows]) if rows else []):
                 out += [(row_id, 0, 0, start + a, start + b + LENGTH - 1, None) for a, b in spans(flags)]
                 if shares > 1 and not final:
-                    out += [(row_id, gram, shares, start + a, start + b, part[a:b + LENGTH - 1]) for a, b in spans(~flags)]
-            columns = list(zip(*out)) or [()] * 6
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+                    for a in np.flatnonzero(~flags).tolist():
+                        string = part[a:a + LENGTH]
+                        key = int.from_bytes(blake2b(string, digest_size=8).digest(), "little", signed=True)
+                        out.append((row_id, key, shares, start + a, 0, string))
+                if len(out) >= 20_000:
+                    yield pack(out)
+                    out = []
+            yield pack(out)
 
         return run
 
@@ -217,9 +231,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     kinds = [to_arrow_type(texts.schema["doc_id"].dataType), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     share = F.pmod(F.xxhash64("doc_id"), F.col("shares"))
     once = (texts.join(lists, "doc_id").mapInArrow(send, result)
-            .repartition("gram", share).sortWithinPartitions("gram", share)
+            .withColumn("stop", share.cast("long")).repartition("gram", "stop").sortWithinPartitions("gram", "stop")
             .mapInArrow(sort(False), result))
-    # Marks go anywhere; what is left of the shares of a bucket comes together.
+    # Marks go anywhere; equal strings that are left of a bucket's shares come together.
     meet = F.when(F.col("part").isNull(), F.xxhash64("doc_id")).otherwise(F.col("gram"))
     marks = (once.repartition(meet).sortWithinPartitions("gram")
              .mapInArrow(sort(True), result))

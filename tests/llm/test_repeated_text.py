@@ -44,6 +44,27 @@ def test_removed_bytes_match_brute_force(spark, bucket, monkeypatch):
     assert {i for i in want if got[i] != want[i]} == set() and len(got) == len(rows)
 
 
+def test_common_line_is_sorted_in_bounded_groups(spark, monkeypatch):
+    """A short line between different made-up texts puts one stretch of each into the same bucket."""
+    sort_all = repeated_text.repeated
+
+    def bounded(texts):
+        assert sum(map(len, texts)) < 15_000
+        return sort_all(texts)
+
+    monkeypatch.setattr(repeated_text, "repeated", bounded)
+    monkeypatch.setattr(repeated_text, "BUCKET", 20)
+    monkeypatch.setattr(repeated_text, "CHUNK", 3_000)
+    draw = random.Random(5)
+    noise = lambda: "".join(draw.choices("abcdefghij ", k=110))
+    line = "this line stands in every one of the documents, between others"
+    rows = [(i, noise() + line + noise()) for i in range(300)]
+    rows += [(300 + i, rows[i][1][40:]) for i in range(20)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+           for r in repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_force(rows)
+
+
 def test_odd_rows(spark):
     long = "".join(chr(97 + i * i % 26) for i in range(300)) + "end"
     docs = spark.createDataFrame([(1, long), (1, long), (None, long), (2, long + "!")], "doc_id long, text string")
