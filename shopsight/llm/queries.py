@@ -16,6 +16,8 @@ from shopsight.llm.packing import pack, tokenize_pieces
 from shopsight.llm.repeated_text import remove_repeats
 from shopsight.llm.token_counts import count_tokens
 from shopsight.llm.toxicity import fit_toxicity, score_toxicity
+from shopsight.llm.web_archives import assemble_captures, read_archives, write_archives
+from shopsight.session import cut_lineage, run_folder
 
 #: Languages by weight below each domain; those not named weigh 1.
 MIXTURE = {("prose",): 9.0, ("tables",): 1.0, ("prose", "en"): 5.0, ("prose", "de"): 2.0, ("prose", "fr"): 2.0}
@@ -90,3 +92,15 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another one's text but for white space."""
     return label_exact_duplicates(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it stands in web archives that are written from the pages table and read back."""
+    archives = run_folder(spark, "archives")
+    write_archives(table(spark, folder, "pages"), archives)
+    captures = assemble_captures(cut_lineage(read_archives(spark, archives).drop("payload")))
+    page_id = F.regexp_extract(F.col("notes")[0]["headers"], r"page-id: (\d+)", 1)
+    captures = captures.select(F.when(page_id != "", page_id).cast("long").alias("page_id"), "answer.*")
+    referred = captures.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_id"))
+    return captures.join(referred, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("first_id").alias("refers_to"))
