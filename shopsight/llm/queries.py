@@ -100,7 +100,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(table(spark, folder, "pages"), archives)
     captures = assemble_captures(cut_lineage(read_archives(spark, archives).drop("payload")))
     page_id = F.regexp_extract(F.col("notes")[0]["headers"], r"page-id: (\d+)", 1)
-    captures = captures.select(F.when(page_id != "", page_id).cast("long").alias("page_id"), "answer.*")
-    referred = captures.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_id"))
-    return captures.join(referred, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("first_id").alias("refers_to"))
+    # A response refers to itself here, since rows without a key would all meet in one task.
+    captures = captures.select(F.when(page_id != "", page_id).cast("long").alias("page_id"), "answer.*").withColumn(
+        "source", F.coalesce("refers_to", "record_id"))
+    referred = captures.where("type = 'response'").select(F.col("record_id").alias("source"), F.col("page_id").alias("first_id"))
+    return captures.join(referred, "source", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.when(F.col("type") == "revisit", F.col("first_id")).alias("refers_to"))
