@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.llm.collocations import collocations
 from shopsight.llm.exact_duplicates import label_exact_duplicates
 from shopsight.llm.language_model import score_likelihood
 from shopsight.llm.merkle import fingerprint_edits
@@ -107,3 +108,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return captures.join(referred, "source", "left").select(
         "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         F.when(F.col("type") == "revisit", F.col("first_id")).alias("refers_to"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(table(spark, folder, "documents"))
