@@ -70,7 +70,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
         for batch in batches:
             counts = []
             for value in batch.column("text").to_pylist():
-                first, *rest = value.split(" ") if "  " not in value else PIECE_START.split(value)
+                first, *rest = PIECE_START.split(value)
                 known.learn(rest)
                 counts.append(sum(map(known.__getitem__, rest)) + (lengths([first])[0] if first else 0))
             yield pa.RecordBatch.from_arrays(

@@ -1,6 +1,7 @@
 """Token counts against the tokenizer on whole texts."""
 
 import os
+import random
 
 import pytest
 from tokenizers import Tokenizer
@@ -13,12 +14,14 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts with awkward white space, special strings, other scripts and odd characters.
 ODD = ["", None, " ", "   ", "a", " a", "a  b", "a   b\n  c \n\n d", "\n a", "a\t b\x0b  c", "it's they'll ' s", "x" * 5000,
        "<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "naïve Ünï  日本語 テスト 🙂🙂 ", "a  b  c \x1c d\x1c e", "12 345,6 %%",
-       "a 　 b", "tail  ", "\u0085 a", "é ́x"]
+       "a 　 b", "tail  ", "a \xa0 \xa0 b", "\u0085 a", "é ́x"]
 
 
 def test_counts_match_the_tokenizer(spark, tiny):
     own = Tokenizer.from_file(PATH)
-    texts = ODD + [r.text for r in spark.read.parquet(f"{tiny}/documents.parquet").select("text").collect()]
+    draw = random.Random(3)
+    mixed = ["".join(draw.choices(["a", " ", "\xa0", "\n", "\u3000", "\t"], k=draw.randrange(12))) for _ in range(2000)]
+    texts = ODD + mixed + [r.text for r in spark.read.parquet(f"{tiny}/documents.parquet").select("text").collect()]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
     got = {r.doc_id: r for r in count_tokens(docs, PATH).collect()}
     assert len(got) == len(texts)
