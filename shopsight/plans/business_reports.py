@@ -9,7 +9,7 @@ from shopsight.functions.columns import clean_measure, nan_to_null, parse_day_fi
 from shopsight.operators import cleaning, forecast, seasonal_model
 from shopsight.session import cut_lineage, job_folder
 from shopsight.sources.csv_files import csv_scan, csv_sink
-from shopsight.sources.tables import customer_links, monthly_scores, order_lines, telco_customers
+from shopsight.sources.tables import churn_scores, customer_links, monthly_scores, order_lines, telco_customers
 
 
 def select_by_type(spark: SparkSession, folder: str, kind: str = "numeric") -> DataFrame:
@@ -91,3 +91,20 @@ def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("order_id").alias("orders"), F.sum("spend").alias("spend"))
     to_date = F.sum("spend").over(Window.partitionBy("customer_id").orderBy("month"))
     return monthly.select("customer_id", "month", "orders", "spend", to_date.alias("spend_to_date"))
+
+
+def revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly charges that each model expects to lose, per contract and payment method of current customers.
+
+    A model's latest score of a customer counts. Both tables are reduced to one
+    row per customer on the map side before they meet.
+    """
+    customers = telco_customers(spark, folder)
+    paying = customers.where("churn_value = 0").select(
+        "customer_id", "contract", "payment_method", clean_measure(customers, "monthly_charges").alias("charge")).dropna().distinct()
+    scores = churn_scores(spark, folder)
+    latest = scores.withColumn("score", clean_measure(scores, "score")).where("score is not null").groupBy(
+        "model_name", "customer_id").agg(F.max(F.struct("scored_at", "score_id", "score"))["score"].alias("score"))
+    return latest.join(paying, "customer_id").groupBy("model_name", "contract", "payment_method").agg(
+        F.count("*").alias("customers"), F.sum("charge").alias("monthly_revenue"),
+        F.sum(F.col("charge") * F.col("score")).alias("revenue_at_risk"))

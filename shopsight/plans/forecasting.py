@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopsight.operators import forecast, seasonal_model
+from shopsight.operators import backtest, forecast, seasonal_model
 from shopsight.session import build_session, cut_lineage
 from shopsight.sources.tables import order_lines
 
@@ -77,6 +78,19 @@ def forecast_sales(spark: SparkSession, folder: str, periods: int = 6) -> DataFr
     return seasonal_model.trend_season_forecast(_series(spark, folder), periods=periods)
 
 
+def forecast_accuracy_backtest(spark: SparkSession, folder: str, periods: int = 6) -> DataFrame:
+    """Percentage error of both forecasts, had they been made in every past month, and which one was closer.
+
+    One row per horizon for the whole table (no region and category) and for
+    every region and category.
+    """
+    parts = cut_lineage(forecast.monthly_series(order_lines(spark, folder), REGION_CATEGORY, drop_null_keys=False))
+    whole = parts.groupBy("ds").agg(F.sum("y").alias("y")).select(
+        *[F.lit(None).cast("string").alias(k) for k in REGION_CATEGORY], "ds", "y")
+    series = whole.union(parts.where("region is not null and category is not null"))
+    return backtest.accuracy(backtest.rolling_forecasts(series, REGION_CATEGORY, periods), REGION_CATEGORY)
+
+
 def forecast_anomaly_job(spark: SparkSession, folder: str, periods: int = 6) -> DataFrame:
     """Trend-plus-season forecast six months ahead, then the months outside
     its 80% band flagged: (ds, y, yhat, yhat_lower, yhat_upper, anomaly)."""

@@ -66,7 +66,7 @@ def classify_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: s
     for f, h in zip(FIELDS, HEADER):
         trimmed_header = trimmed_header & (F.trim(F.coalesce(raw[f], F.lit(""))) == F.lit(h))
     is_header = (F.col("line_no") == 1) | ((F.col("n") == len(FIELDS)) & trimmed_header)
-    is_blank = F.trim(F.col("line")) == ""
+    is_blank = F.col("line") == ""
     kind = F.when(is_header, F.lit("header")).when(is_blank, F.lit("blank")) \
         .otherwise(F.lit("record"))
     value = {f: _nullify(raw[f]) for f in FIELDS}
@@ -92,10 +92,16 @@ def classify_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: s
                           *[F.when(F.col("reason").isNull(), typed[f]).alias(f) for f in FIELDS])
 
 
-def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed records, quarantined records) from physical feed lines."""
+def parse_feed(lines: DataFrame, required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(typed records, quarantined records) from physical feed lines.
+
+    Records without a value in a ``required`` field are quarantined too.
+    """
     classified = classify_lines(lines)
     records = classified.where(F.col("kind") == "record")
+    for f in required:
+        records = records.withColumn("reason", F.when(F.col("reason").isNull() & F.col(f).isNull(), F.lit(f"{f} is missing"))
+                                     .otherwise(F.col("reason")))
     typed = records.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
     quarantine = records.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return typed, quarantine
