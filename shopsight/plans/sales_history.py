@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.columns import month_start, nan_to_null, parse_date_column
-from shopsight.session import build_session, job_folder
+from shopsight.session import build_session, cut_lineage, job_folder
 from shopsight.sources.feed_csv import FIELDS, parse_feed
 from shopsight.sources.tables import feed_lines, order_lines
 from shopsight.sources.versions import read_version, write_version
@@ -40,7 +40,8 @@ def merge_sales(spark: SparkSession, source: str, output: str) -> dict[str, str]
     typed, quarantine = parse_feed(feed_lines(spark, source), required=("row_id",))
     paths = {"sales": f"{output.rstrip('/')}/sales", "quarantine": f"{output.rstrip('/')}/quarantine"}
     write_version(quarantine, paths["quarantine"])
-    write_version(merge_sources(order_lines(spark, source), typed), paths["sales"], ["order_month"])
+    # Parsing fills a task's compiled code by itself, so the feed is stored before dates are read.
+    write_version(merge_sources(order_lines(spark, source), cut_lineage(typed)), paths["sales"], ["order_month"])
     return paths
 
 
