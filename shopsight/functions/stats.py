@@ -2,23 +2,23 @@
 
 Spark's ``median``/``percentile``/``mode`` aggregates keep every distinct value
 of a group in one buffer, and for a whole-table statistic that buffer lives in
-one task. These versions reduce to (column, value, count) first, which map-side
-combining shrinks even when one value holds most rows, and then locate ranks
-with bucketed running sums (see ``ranking``).
+one task. Modes reduce to (column, value, count) first, which map-side combining shrinks
+even when one value holds most rows. Quantiles narrow the range that holds a
+wanted rank until it fits in a task.
 
 Statistics that come back to the driver are bounded: one value per column.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions.columns import nan_to_null, q
-from shopsight.functions.ranking import BUCKET, running_sums, with_quantile_bucket
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], cast: str | None = None,
@@ -34,52 +34,95 @@ def value_counts(df: DataFrame, columns: Sequence[str], cast: str | None = None,
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
+@dataclass(frozen=True)
+class Span:
+    """Where the value of one rank lies: strictly between two values (``None``: no bound), or found."""
+
+    column: str
+    rank: int
+    rows: int
+    after: float | None = None
+    before: float | None = None
+    #: Rows of the column up to ``after``.
+    below: int = 0
+    found: float | None = None
+
+    def inside(self, value: Column) -> Column:
+        return value.isNotNull() & (F.lit(True) if self.after is None else value > self.after) & (
+            F.lit(True) if self.before is None else value < self.before)
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    rows_per_bucket: int = 500_000) -> DataFrame:
+                    rows_per_task: int = 500_000) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n - 1) * p of the
     sorted non-null values (NaN excluded), for each column and probability.
 
-    Returns (column_name, prob, quantile, n).
+    Returns (column_name, prob, quantile, n); a column without values has no row.
+
+    Values are selected, not sorted. Each step reads the table for a sketch of
+    the range that holds a wanted rank and for exact counts around it, and keeps
+    about a thousandth of the range. Only what is left below ``rows_per_task``
+    rows is ranked, so the table's distinct values never travel.
     """
-    counts = value_counts(df, columns, cast="double")
-    return quantiles_from_counts(counts, probs, rows_per_bucket)
-
-
-def quantiles_from_counts(counts: DataFrame, probs: Sequence[float],
-                          rows_per_bucket: int = 500_000) -> DataFrame:
-    """Exact interpolated quantiles from a (column_name, value, n) table."""
-    totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
-    bucketed = with_quantile_bucket(counts, ["column_name"], "value", rows_per_bucket)
-    cum = running_sums(bucketed, ["column_name"], ["value"], {"cum": F.col("n")})
-    cum = cum.select("column_name", "value", (F.col("cum") - F.col("n")).alias("lo"),
-                     F.col("cum").alias("hi"))
-    prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (totals.select("column_name", "total", F.explode(prob_array).alias("prob"))
-               .withColumn("pos", (F.col("total") - 1) * F.col("prob"))
-               .withColumn("k_lo", F.floor("pos"))
-               .withColumn("k_hi", F.ceil("pos"))
-               .withColumn("frac", F.col("pos") - F.col("k_lo")))
-    picks = targets.select(
-        "column_name", "prob", "total", "frac",
-        F.explode(F.array(
-            F.struct(F.lit("lo").alias("side"), F.col("k_lo").alias("k")),
-            F.struct(F.lit("hi").alias("side"), F.col("k_hi").alias("k")))).alias("t"),
-    ).select(F.col("column_name").alias("p_column"), "prob", "total", "frac", "t.side", "t.k")
-    # picks has (columns x probs x 2) rows: a proven small broadcast side.
-    hit = cum.join(
-        F.broadcast(picks),
-        (F.col("column_name") == F.col("p_column")) & (F.col("k") >= F.col("lo"))
-        & (F.col("k") < F.col("hi")),
-        "inner",
-    ).select("column_name", "prob", "total", "frac", "side", "value")
-    found = hit.groupBy("column_name", "prob").agg(
-        F.max("total").alias("n"), F.max("frac").alias("frac"),
-        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("v_hi"))
-    return found.select(
-        "column_name", "prob",
-        (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"),
-        "n")
+    values = df.select(*[nan_to_null(q(c), df.schema[c].dataType).cast("double").alias(c) for c in columns])
+    sizes = values.agg(*[F.count(q(c)).alias(c) for c in columns]).first() if columns else {}
+    places = {(c, p): (sizes[c] - 1) * p for c in columns for p in probs if sizes[c]}
+    spans = {Span(c, k, sizes[c]) for (c, _), x in places.items() for k in (math.floor(x), math.ceil(x))}
+    while wide := [s for s in spans if s.found is None and s.rows > rows_per_task]:
+        spans = spans.difference(wide).union(_narrowed(values, wide))
+    found = {(s.column, s.rank): s.found for s in spans if s.found is not None} | _ranked(values, [s for s in spans if s.found is None])
+
+    def between(c: str, x: float) -> float:
+        low, high = found[c, math.floor(x)], found[c, math.ceil(x)]
+        return low + (x - math.floor(x)) * (high - low) if high != low else low
+
+    return df.sparkSession.createDataFrame(
+        [(c, float(p), between(c, x), sizes[c]) for (c, p), x in places.items()], "column_name string, prob double, quantile double, n long")
+
+
+def _narrowed(values: DataFrame, spans: Sequence[Span], accuracy: int = 10_000) -> list[Span]:
+    """Each span cut down to the part between two values close to its rank, or its value if it is one of these."""
+    def near(s: Span) -> Column:
+        at = (s.rank - s.below) / s.rows
+        return F.percentile_approx(F.when(s.inside(q(s.column)), q(s.column)),
+                                   [max(0.0, at - 3 / accuracy), min(1.0, at + 3 / accuracy)], accuracy)
+
+    bounds = values.agg(*[near(s).alias(str(i)) for i, s in enumerate(spans)]).first()
+    parts = []
+    for s, (low, high) in zip(spans, bounds):
+        v = q(s.column)
+        parts.append(F.array(*[F.count_if(s.inside(v) & x) for x in (v < low, v == low, (v > low) & (v < high), (v == high) & (v > low))]))
+    counts = values.agg(*[x.alias(str(i)) for i, x in enumerate(parts)]).first()
+    result = []
+    for s, (low, high), (less, lows, middle, highs) in zip(spans, bounds, counts):
+        k, more = s.rank - s.below, s.rows - less - lows - middle - highs
+        if k < less:
+            result.append(replace(s, before=low, rows=less))
+        elif k < less + lows:
+            result.append(replace(s, found=low))
+        elif k < less + lows + middle:
+            result.append(replace(s, after=low, before=high, below=s.below + less + lows, rows=middle))
+        elif k < s.rows - more:
+            result.append(replace(s, found=high))
+        else:
+            result.append(replace(s, after=high, below=s.below + s.rows - more, rows=more))
+    return result
+
+
+def _ranked(values: DataFrame, spans: Sequence[Span]) -> dict[tuple[str, int], float]:
+    """The values of ranks in spans that fit in a task. Ranks in one span share its rows."""
+    if not spans:
+        return {}
+    shared = {(s.column, s.after, s.before): s for s in spans}
+    keys = list(shared)
+    inside = F.array(*[F.when(shared[k].inside(q(k[0])), F.struct(F.lit(i).alias("span"), q(k[0]).alias("value"))) for i, k in enumerate(keys)])
+    counts = values.select(F.explode(F.array_compact(inside)).alias("x")).groupBy("x.span", "x.value").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("span").orderBy("value"))
+    wanted = F.create_map(*[x for i, k in enumerate(keys) for x in (
+        F.lit(i), F.array(*[F.lit(s.rank - s.below) for s in spans if (s.column, s.after, s.before) == k]))])
+    hits = counts.withColumn("upto", upto).withColumn("rank", F.explode(F.array_distinct(wanted[F.col("span")]))).where(
+        (F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("n")))
+    return {(keys[r["span"]][0], r["rank"] + shared[keys[r["span"]]].below): r["value"] for r in hits.select("span", "rank", "value").collect()}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -87,14 +130,7 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
     even count); ``None`` for a column with no non-null value."""
     if not columns:
         return {}
-    # The distinct-value table feeds several small jobs (sizes, boundaries,
-    # ranks); keep it for their duration instead of rescanning the input.
-    counts = value_counts(df, columns, cast="double").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = quantiles_from_counts(counts, [0.5]).collect()
-    finally:
-        counts.unpersist()
-    found = {r["column_name"]: r["quantile"] for r in rows}
+    found = {r["column_name"]: r["quantile"] for r in exact_quantiles(df, columns, [0.5]).collect()}
     return {c: found.get(c) for c in columns}
 
 
@@ -126,7 +162,3 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None,
         aggs.append(F.count_if(col.isNull()).alias(name))
     row = df.agg(*aggs).first()
     return {c: int(row[c]) for c in columns}
-
-
-__all__ = ["value_counts", "exact_quantiles", "quantiles_from_counts", "exact_medians",
-           "modes_table", "exact_modes", "null_counts", "BUCKET"]
