@@ -25,6 +25,8 @@ much else they can share.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ BEST = 24
 SLACK = 30
 #: Ids that are sent to every task, some 10 MB; more are joined by a shuffle.
 FEW_IDS = 1_000_000
+#: Hash buckets by which shingles are counted.
+BUCKETS = 1 << 16
 #: Members of a long list that share a key.
 PART = 1000
 
@@ -145,14 +149,10 @@ def still_apart(entries: DataFrame, components: DataFrame, texts: DataFrame, shi
     members = cut_lineage(placed.join(mixed, "run", "left_semi").select(F.col("id").alias("doc_id"), "component").distinct())
     sets = texts.join(F.broadcast(members) if members.count() <= FEW_IDS else members, "doc_id").select(
         F.col("doc_id").alias("id"), "component", shingles(F.col("text"), shingle).alias("set")).dropDuplicates(["id"])
-    held = cut_lineage(sets.select("id", "component", F.explode("set").alias("shingle")))
-    spread = held.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.sum("count").alias("holders"), F.count("*").alias("components"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    ordered = held.join(spread, "shingle").groupBy("id", "component").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "shingle", "components", "main"))).alias("set"))
-    n = F.size("set")
-    first = ordered.select("id", "component", n.alias("n"), F.posexplode(F.slice("set", F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)).alias("place", "x"))
-    first = cut_lineage(first.where("x.components > 1").select("id", "component", "n", "place", "x.shingle", "x.main"))
+    first = cut_lineage(sets.select("id", "component", F.size("set").alias("n"), F.posexplode(rarest(sets, percent)).alias("place", "shingle")))
+    spread = first.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.count("*").alias("components"), F.max_by("component", F.struct("count", "component")).alias("main")).where("components > 1")
+    first = cut_lineage(first.join(spread.drop("components"), "shingle"))
 
     # All but the members of a shingle's largest component meet everybody who has it, in parts of bounded size.
     parts = first.groupBy("shingle").agg(F.ceil(F.count("*") / PART).alias("parts"))
@@ -167,6 +167,25 @@ def still_apart(entries: DataFrame, components: DataFrame, texts: DataFrame, shi
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def rarest(sets: DataFrame, percent: int) -> Column:
+    """The first shingles of each ``set`` by an order that all sets share; similar sets have one of these in common.
+
+    Any order is right, and one that begins with rare shingles leaves few to
+    compare. Shingles are counted by hash bucket, so every task gets the same
+    small table of counts and sorts its sets where they lie.
+    """
+    found = sets.select(F.explode("set").alias("x")).groupBy(F.pmod("x", F.lit(BUCKETS)).alias("bucket")).count().toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found["bucket"].to_numpy()] = found["count"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("array<bigint>")
+    def first(column: pd.Series) -> pd.Series:
+        return column.map(lambda x: x[np.lexsort((x, shared.value[x % BUCKETS]))[:len(x) - -(-len(x) * percent // 100) + 1]])
+
+    return first("set")
+
+
 def fewest_shared(n: Column) -> Column:
     """Runs that a set of ``n`` shares with any set of a similarity of 0.8, at the least.
 
