@@ -90,7 +90,13 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
 
     entries = inverted_lists(classes)
-    components = connected_components(confirmed(candidates(classes, entries, percent), texts, shingle, percent))
+    pairs = cut_lineage(candidates(classes, entries, percent))
+    components = connected_components(confirmed(leading(pairs, percent), texts, shingle, percent))
+    # Whole sets travel with every pair that is compared, so pairs that are joined by now are left out.
+    own, theirs = components.toDF("a", "one"), components.toDF("b", "other")
+    apart = pairs.join(own, "a", "left").join(theirs, "b", "left").where(
+        F.coalesce("one", "a") != F.coalesce("other", "b")).select("a", "b")
+    components = connected_components(confirmed(apart, texts, shingle, percent).union(components.select("id", "component_id")))
     missed = cut_lineage(confirmed(still_apart(entries, components, texts, shingle, percent), texts, shingle, percent))
     if not missed.isEmpty():
         components = connected_components(missed.union(components.select("id", "component_id")))
@@ -109,7 +115,7 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
 
 
 def candidates(classes: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that inverted lists bring together and whose sizes and sketches allow the similarity."""
+    """Pairs (a, b, likeness), a < b, that inverted lists bring together and whose sizes and sketches allow the similarity."""
     short = entries.where(F.col("members") <= SHORT_LIST).select("run", "id", "n")
     near = short.toDF("run", "a", "na").join(short.toDF("run", "b", "nb"), "run").where(
         (F.col("a") < F.col("b")) & alike(F.col("na"), F.col("nb"), percent)).select("a", "b").distinct()
@@ -137,10 +143,23 @@ def candidates(classes: DataFrame, entries: DataFrame, percent: int) -> DataFram
     far = guests.join(seats, ["run", "part"]).select(
         "id", F.inline(F.slice(ranked, 1, BEST)).alias("likeness", "other")).where(
         F.col("likeness") >= (percent - SLACK) / 100).select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "likeness")
     return promising(near, classes, percent).union(far).distinct()
 
 
+def leading(pairs: DataFrame, percent: int) -> DataFrame:
+    """For each document, the pair with the likest other one and that with the smallest id among the likely ones.
+
+    Small ids are what many members of a group have in common, so these pairs
+    join most of it.
+    """
+    both = pairs.select("a", "b", "likeness").union(pairs.select("b", "a", "likeness")).toDF("id", "other", "likeness")
+    chosen = both.groupBy("id").agg(F.max_by("other", F.struct("likeness", "other")).alias("likest"),
+                                    F.min(F.when(F.col("likeness") >= percent / 100, F.col("other"))).alias("least"))
+    return chosen.select("id", F.explode(F.array_compact(F.array("likest", "least"))).alias("other")).select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def still_apart(entries: DataFrame, components: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Distinct pairs (a, b), a < b, of different components, with all similar ones whose common runs have long lists."""
     placed = entries.where(F.col("members") > SHORT_LIST).join(components, "id", "left").select(
@@ -212,8 +231,8 @@ def promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     Sets smaller than a sketch are known exactly.
     """
     one, other = classes.select("id", "sketch").toDF("a", "sa"), classes.select("id", "sketch").toDF("b", "sb")
-    return pairs.join(one, "a").join(other, "b").where(
-        likeness(F.col("sa"), F.col("sb")) >= (percent - SLACK) / 100).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", likeness(F.col("sa"), F.col("sb")).alias("likeness")).where(
+        F.col("likeness") >= (percent - SLACK) / 100)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
