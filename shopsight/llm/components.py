@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.session import cut_lineage
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints of steps that are over.
+
+    It does so when the driver collects garbage, which may take half an hour to
+    happen by itself; an iteration leaves many small files until then.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component_id) of every id in ``links`` (a, b); a component is named after its smallest id.
 
@@ -27,6 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = (larger.join(smallest, "v").select(F.col("u").alias("v"), F.col("m").alias("u"))
                    .union(smallest.select("v", "m")).where("u < v").distinct())
         stars = cut_lineage(smaller)
+        free_shuffles(stars.sparkSession)
         now = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
         if now == before:
             return stars.select(F.col("v").alias("id"), F.col("u").alias("component_id")).union(

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.llm.components import connected_components
+from shopsight.llm.components import connected_components, free_shuffles
 from shopsight.llm.text import documents, lower_ascii, words
 from shopsight.session import cut_lineage
 
@@ -91,6 +91,7 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
 
     entries = inverted_lists(classes)
     pairs = cut_lineage(candidates(classes, entries, percent))
+    free_shuffles(docs.sparkSession)
     components = connected_components(confirmed(leading(pairs, percent), texts, shingle, percent))
     # Whole sets travel with every pair that is compared, so pairs that are joined by now are left out.
     own, theirs = components.toDF("a", "one"), components.toDF("b", "other")
@@ -98,6 +99,7 @@ def label_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80,
         F.coalesce("one", "a") != F.coalesce("other", "b")).select("a", "b")
     components = connected_components(confirmed(apart, texts, shingle, percent).union(components.select("id", "component_id")))
     missed = cut_lineage(confirmed(still_apart(entries, components, texts, shingle, percent), texts, shingle, percent))
+    free_shuffles(docs.sparkSession)
     if not missed.isEmpty():
         components = connected_components(missed.union(components.select("id", "component_id")))
     named = classes.select("class", "id").join(components, "id", "left").select(
