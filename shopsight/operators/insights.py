@@ -127,10 +127,10 @@ def churn_insights(df: DataFrame, churn: str = "churn_value", contract: str | No
     findings = [
         _finding(F.lit(True), "churn_level", level_sev, F.lit(None), pct, level_msg),
         _finding(rc_k.isNotNull(), "riskiest_contract", "warning", rc_k, rc_v,
-                 F.format_string("Customers on %s contracts churn the most (%.1f%%).",
+                 F.format_string("%s: no other contract loses a larger share of its customers (%.1f%%).",
                                  rc_k, F.bround(rc_v * 100, 1))),
         _finding(rp_k.isNotNull(), "riskiest_payment", "warning", rp_k, rp_v,
-                 F.format_string("Customers paying by %s churn the most (%.1f%%).",
+                 F.format_string("%s: no other payment method loses a larger share of its customers (%.1f%%).",
                                  rp_k, F.bround(rp_v * 100, 1))),
     ]
     return emit_findings(summary, findings, rules)

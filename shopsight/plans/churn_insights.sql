@@ -17,11 +17,11 @@ f AS (
   FROM lvl
   UNION ALL
   SELECT 2, 'riskiest_contract', 'warning', k, m,
-         printf('Customers on %s contracts churn the most (%.1f%%).', k, round_even(m * 100, 1))
+         printf('%s: no other contract loses a larger share of its customers (%.1f%%).', k, round_even(m * 100, 1))
   FROM rc
   UNION ALL
   SELECT 3, 'riskiest_payment', 'warning', k, m,
-         printf('Customers paying by %s churn the most (%.1f%%).', k, round_even(m * 100, 1))
+         printf('%s: no other payment method loses a larger share of its customers (%.1f%%).', k, round_even(m * 100, 1))
   FROM rp)
 SELECT CAST(row_number() OVER (ORDER BY ord) AS INTEGER) AS seq, rule, severity, subject,
        value, message
