@@ -1,13 +1,16 @@
 """Toxicity by compression distance.
 
 Text that resembles what a compressor has seen gets shorter. Two zstandard
-dictionaries are trained, one on ordinary text and one that also knows what
-sets toxic text apart; every window of a document is compressed with both, and
-the bytes that the toxic dictionary saves are the evidence. The threshold on
-that evidence is calibrated on labelled documents that neither dictionary saw.
-
-Both dictionaries end in the same ordinary text, so that windows without toxic
-content compress to the same length and their difference carries no noise.
+dictionaries are trained, one on ordinary and one on toxic text; every window of
+a document is compressed with both, and the bytes that the toxic dictionary
+saves are the evidence. The threshold on that evidence is calibrated on labelled
+documents that neither dictionary saw.
+
+Most of a toxic document is ordinary text, so training goes in rounds. Each one
+takes the windows that the toxic dictionary shortens most: those of toxic
+documents train the next toxic dictionary, those of ordinary documents were
+mistaken and are added to the ordinary one. Both dictionaries end in the same
+ordinary text, so that windows without toxic content compress to the same length.
 """
 
 from __future__ import annotations
@@ -26,7 +29,11 @@ from shopsight.llm.text import documents, lower_ascii, words
 from shopsight.session import cut_lineage
 
 WINDOW_BYTES = 80
-DICTIONARY_BYTES = 32_000
+#: Sizes of the first ordinary dictionary, of what each round adds to it, and of the toxic one.
+ORDINARY_BYTES, ADDED_BYTES, TOXIC_BYTES = 32_000, 8_000, 4_000
+ROUNDS = 5
+#: Windows of each document that take part in a round's training.
+TELLING = 3
 
 
 @dataclass(frozen=True)
@@ -37,14 +44,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 30_000, doc_id: str = "doc_id",
-                 text: str = "text", label: str = "toxic", specific: float = 6.0) -> ToxicityModel:
+                 text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learn from at most ``most_labelled`` labelled documents, a third of them toxic if there are as many.
 
     The sample is chosen by a hash of the id, so it does not depend on order.
-    Rows with a null id or label are not used. Without toxic or without
-    ordinary documents every text gets the share of toxic labels as its score.
-    ``specific`` is how many standard errors more often a word must occur in
-    toxic documents to count as a mark of them.
+    Rows with a null id or label are not used, and a repeated id counts once.
+    Without toxic or without ordinary documents every text gets the share of
+    toxic labels as its score.
     """
     marks = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("toxic"),
                           F.xxhash64(F.col(doc_id)).alias("draw")).where("doc_id is not null and toxic is not null")
@@ -54,35 +60,58 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 30_000
     chosen = cut_lineage(documents(docs, doc_id, text).join(F.broadcast(sample.dropDuplicates(["doc_id"])), "doc_id"))
     fit, check = chosen.where("draw % 3 <> 0"), chosen.where("draw % 3 = 0")
     split = words(lower_ascii(F.col("text")))
-    spoken = fit.select("toxic", F.array_distinct(split).alias("words"), split.alias("text"), "draw")
-    # Near copies would make the words of one text look typical of its class: one document per rarest-hash pair stays.
-    pairs = F.zip_with("text", F.slice("text", 2, F.greatest(F.size("text"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    spoken = spoken.withColumn("first", F.array_min(pairs)).dropDuplicates(["toxic", "first"])
-    sizes = {r["toxic"]: r["count"] for r in spoken.groupBy((F.col("toxic") == 1).cast("int").alias("toxic")).count().collect()}
+    spoken = fit.select((F.col("toxic") == 1).cast("int").alias("toxic"), "text", split.alias("words"), "draw")
+    # Near copies would make one text look typical of its class: one document per rarest-hash pair stays.
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    spoken = cut_lineage(spoken.withColumn("first", F.array_min(pairs)).dropDuplicates(["toxic", "first"]))
+    sizes = {r["toxic"]: r["count"] for r in spoken.groupBy("toxic").count().collect()}
     n, m = sizes.get(1, 0), sizes.get(0, 0)
     if not n or not m:
         return ToxicityModel(b"", b"", (logit((n + 0.5) / (n + m + 1)),))
 
-    toxic, ordinary = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)
-    found = (spoken.select("toxic", F.explode("words").alias("word")).groupBy("word")
-             .agg(toxic.alias("a"), ordinary.alias("b")).where("a >= 4")
-             .withColumn("errors", (F.col("a") / n - F.col("b") / m) / F.sqrt((F.col("a") + F.col("b")) / (n + m) / n))
-             .where(F.col("errors") > specific).orderBy(F.desc("errors"), "word").limit(DICTIONARY_BYTES // 16).collect())
-    passage = F.array_join(F.slice("text", 1 + F.pmod(F.col("draw"), F.greatest(F.size("text"), F.lit(1))).cast("int"), 30), " ")
-    common = train([r[0].encode() for r in spoken.where("toxic <> 1").select(passage).collect()])
-    # The strongest marks come last, nearest to the text, where references are shortest.
-    known = b" " + b" ".join(r["word"].encode() for r in reversed(found)) + b" "
-    bare = ToxicityModel(common, known + common, ())
+    passage = F.array_join(F.slice("words", 1 + F.pmod(F.col("draw"), F.greatest(F.size("words"), F.lit(1))).cast("int"), 30), " ")
+    ordinary, toxic = train([r[0].encode() for r in spoken.where("toxic = 0").select(passage).collect()], ORDINARY_BYTES), b""
+    for _ in range(ROUNDS):
+        # A few windows of each document in a sample of bounded size.
+        found = telling(spoken.select("toxic", "text"), ToxicityModel(ordinary, toxic, ())).collect()
+        ordinary = train([w for r in found if not r["toxic"] for w in r["windows"]], ADDED_BYTES, segment=12) + ordinary
+        toxic = train([w for r in found if r["toxic"] for w in r["windows"]], TOXIC_BYTES, segment=12) + ordinary
+    bare = ToxicityModel(ordinary, toxic, ())
     seen = [(r["evidence"], r["toxic"] == 1) for r in evidence(check.select("toxic", "text"), bare).collect()]
-    return ToxicityModel(common, known + common, calibrate(seen, n / (n + m)))
+    return ToxicityModel(ordinary, toxic, calibrate(seen, n / (n + m)))
 
 
-def train(passages: list[bytes]) -> bytes:
-    """A dictionary's content; too little text to train on serves as it is."""
+def train(passages: list[bytes], size: int, segment: int = 0) -> bytes:
+    """A dictionary's content, made of segments of about that many bytes; too little text to train on serves as it is."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, passages).as_bytes()
+        return zstandard.train_dictionary(size, sorted(passages), k=segment, d=8 if segment else 0).as_bytes()
     except zstandard.ZstdError:
-        return b" ".join(passages)[-DICTIONARY_BYTES:]
+        return b" ".join(sorted(passages))[-size:]
+
+
+def telling(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(toxic, windows): the windows of each text that the toxic dictionary shortens most.
+
+    While there is none, those that the ordinary dictionary shortens least.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = compressor(shared.value.ordinary).compress
+        marked = compressor(shared.value.toxic).compress if shared.value.toxic else None
+
+        def gain(window: bytes) -> float:
+            if marked:
+                return len(plain(window)) - len(marked(window))
+            return len(plain(window)) / len(window) if len(window) >= WINDOW_BYTES else 0
+
+        for batch in batches:
+            best = [heapq.nlargest(TELLING, ((gain(w), w) for w in windows(text))) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.array([[w for g, w in b if g > 0] for b in best], pa.list_(pa.binary()))],
+                names=["toxic", "windows"])
+
+    return docs.mapInArrow(choose, "toxic int, windows array<binary>")
 
 
 def logit(p: float) -> float:
