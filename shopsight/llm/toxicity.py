@@ -63,14 +63,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 30_000
     spoken = fit.select((F.col("toxic") == 1).cast("int").alias("toxic"), "text", split.alias("words"), "draw")
     # Near copies would make one text look typical of its class: one document per rarest-hash pair stays.
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    spoken = cut_lineage(spoken.withColumn("first", F.array_min(pairs)).dropDuplicates(["toxic", "first"]))
+    at = 1 + F.pmod(F.col("draw"), F.greatest(F.size("words"), F.lit(1))).cast("int")
+    spoken = cut_lineage(spoken.select("toxic", "text", F.array_join(F.slice("words", at, 30), " ").alias("passage"),
+                                       F.array_min(pairs).alias("first")).dropDuplicates(["toxic", "first"]))
     sizes = {r["toxic"]: r["count"] for r in spoken.groupBy("toxic").count().collect()}
     n, m = sizes.get(1, 0), sizes.get(0, 0)
     if not n or not m:
         return ToxicityModel(b"", b"", (logit((n + 0.5) / (n + m + 1)),))
 
-    passage = F.array_join(F.slice("words", 1 + F.pmod(F.col("draw"), F.greatest(F.size("words"), F.lit(1))).cast("int"), 30), " ")
-    ordinary, toxic = train([r[0].encode() for r in spoken.where("toxic = 0").select(passage).collect()], ORDINARY_BYTES), b""
+    ordinary, toxic = train([r[0].encode() for r in spoken.where("toxic = 0").select("passage").collect()], ORDINARY_BYTES), b""
     for _ in range(ROUNDS):
         # A few windows of each document in a sample of bounded size.
         found = telling(spoken.select("toxic", "text"), ToxicityModel(ordinary, toxic, ())).collect()
