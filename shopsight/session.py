@@ -85,8 +85,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python code can open the folder."""
-    return path[len("file:"):] if path.startswith("file:") else path

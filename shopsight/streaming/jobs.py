@@ -154,11 +154,9 @@ def feed_ingest_stream(spark: SparkSession, landing: str, base: str, sink: str,
                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Ingest landed CSV order-line files as they arrive, a whole file at a time.
 
-    Each file is read as one text value and split into numbered lines, then
-    parsed, validated and typed like the batch ingest. Valid records are
-    appended to ``sink`` and invalid ones to ``quarantine``, both per
-    micro-batch with overwrite of the batch's own folder, so a replay never
-    duplicates. ``file_name`` is the file's path relative to ``base``.
+    Each file is read as one text value and split into numbered lines, which
+    ``feed_lines_stream`` ingests. ``file_name`` is the file's path relative to
+    ``base``.
     """
     files = (spark.readStream.format("text").option("wholetext", True)
              .option("maxFilesPerTrigger", files_per_batch).load(landing))
@@ -168,14 +166,21 @@ def feed_ingest_stream(spark: SparkSession, landing: str, base: str, sink: str,
     lines = (files.select(name.alias("file_name"),
                           F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
              .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    return feed_lines_stream(lines, sink, quarantine, checkpoint, available_now, interval)
+
+
+def feed_lines_stream(lines: DataFrame, sink: str, quarantine: str, checkpoint: str,
+                      available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Ingest a stream of CSV order lines (file_name, line_no, line).
 
+    Lines are parsed, validated and typed like the batch ingest. Valid records
+    are appended to ``sink`` and invalid ones to ``quarantine``, both per
+    micro-batch with overwrite of the batch's own folder, so a replay never
+    duplicates. Headers and empty lines, such as the one after a file's last
+    line break, are no records.
+    """
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        # A file's text ends with a newline; the empty piece after it is not a line.
-        last = batch_df.groupBy("file_name").agg(F.max("line_no").alias("_last"))
-        body = (batch_df.join(last, "file_name")
-                .where(~((F.col("line_no") == F.col("_last")) & (F.col("line") == "")))
-                .drop("_last"))
-        typed, bad = parse_feed(body)
+        typed, bad = parse_feed(batch_df)
         typed.select(*TYPED_COLUMNS).write.mode("overwrite").parquet(
             f"{sink}/{BATCH}={batch_id:012d}")
         bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
