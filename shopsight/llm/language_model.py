@@ -32,7 +32,7 @@ END = " "
 LOOKS = 16
 PUNCTUATION = ".,;:!?"
 #: Words that one task trains on in a round, about; a smaller corpus is one share.
-SHARE = 400_000
+SHARE = 3_200_000
 ROUNDS = 2
 RATE = 0.01
 ASCII_LOWER = str.maketrans(UPPER, LOWER)
@@ -146,22 +146,31 @@ def train_network(network: Network, learned: DataFrame, vocabulary: dict[str, in
     if not shares:
         return
     context = learned.sparkSession.sparkContext
-    order = F.xxhash64("doc_id", "text")
-    dealt = learned.select("doc_id", "text").repartition(shares, order).sortWithinPartitions(order, "doc_id", "text").select("text")
     words_of = context.broadcast((vocabulary, seen_as))
+    small = np.min_scalar_type(int(seen_as.max()))
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, seen_as = words_of.value
+        lookup = Vocabulary(vocabulary, len(vocabulary))
+        for batch in batches:
+            ids = [seen_as[np.fromiter(map(lookup.__getitem__, [*split(t), END]), np.int32)].astype(small).tobytes()
+                   for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("draw"), pa.array(ids, pa.binary())], names=["draw", "ids"])
+
+    # Texts are dealt once, as numbers of two bytes a word, and read again in every round.
+    dealt = cut_lineage(learned.select(F.xxhash64("doc_id", "text").alias("draw"), "text").mapInArrow(encode, "draw long, ids binary")
+                        .repartition(shares, "draw").sortWithinPartitions("draw", "ids").select("ids"))
+
+    end = vocabulary[END]
     for turn in range(ROUNDS):
         start = context.broadcast(network)
         rates = {"rate": RATE * (1 - turn / ROUNDS), "last": RATE * (1 - (turn + 1) / ROUNDS)}
 
         def train(batches: Iterator[pa.RecordBatch], start=start, rates=rates) -> Iterator[pa.RecordBatch]:
-            vocabulary, seen_as = words_of.value
-            lookup = Vocabulary(vocabulary, len(vocabulary))
-            ids = [seen_as[np.fromiter(map(lookup.__getitem__, [*split(t), END]), np.int32)]
-                   for batch in batches for t in batch.column("text").to_pylist()]
+            ids = [np.frombuffer(v, small) for batch in batches for v in batch.column("ids").to_pylist()]
             if ids:
-                own, stream = copy.deepcopy(start.value), np.concatenate(ids)
-                own.fit(stream, vocabulary[END], passes=1, **rates)
+                own, stream = copy.deepcopy(start.value), np.concatenate(ids).astype(np.int32)
+                own.fit(stream, end, passes=1, **rates)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([len(stream)], pa.int64()), pa.array([pickle.dumps(own.p)], pa.binary())], names=["n", "weights"])
 

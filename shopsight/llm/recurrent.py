@@ -69,42 +69,56 @@ class Network:
                 back[those] += exps @ self.p["word"][:, a:b].T
         return logp, back
 
-    def fit(self, stream: np.ndarray, end: int, passes: int = 2, lanes: int = 64, window: int = 24, rate: float = 0.01,
+    def learn(self, h: np.ndarray, ids: np.ndarray, end: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """States after a window of ``ids`` (one row a lane) that begins with states ``h``, and the loss's gradients."""
+        lanes, w = len(h), self.width
+        states, kept = [], []
+        for t in range(ids.shape[1]):
+            states.append(h)
+            h, *inner = self.step(h, ids[:, t])
+            kept.append(inner)
+            h = h * (ids[:, t] != end)[:, None]
+        grads = {k: np.zeros_like(v) for k, v in self.p.items()}
+        _, back = self.output(np.concatenate(states), ids.T.ravel(), grads)
+        dh, changes = np.zeros((lanes, w), np.float32), np.empty((ids.shape[1], lanes, 3 * w), np.float32)
+        for t in reversed(range(ids.shape[1])):
+            before, (keep, reset, new, u) = states[t], kept[t]
+            dh = dh * (ids[:, t] != end)[:, None]
+            dnew = dh * (1 - keep) * (1 - new * new)
+            changes[t, :, :w] = dh * (before - new) * keep * (1 - keep)
+            changes[t, :, w:2 * w] = dnew * u * reset * (1 - reset)
+            changes[t, :, 2 * w:] = dnew
+            inner = changes[t].copy()
+            inner[:, 2 * w:] *= reset
+            grads["state"] += before.T @ inner
+            dh = dh * keep + inner @ self.p["state"].T + back[t * lanes:(t + 1) * lanes]
+        # Sums by id: sorted, each id's changes are one stretch.
+        order = np.argsort(ids.T.ravel(), kind="stable")
+        own = ids.T.ravel()[order]
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        grads["input"][own[first]] = np.add.reduceat(changes.reshape(-1, 3 * w)[order], first)
+        return h, grads
+
+    def fit(self, stream: np.ndarray, end: int, passes: int = 2, lanes: int = 512, window: int = 24, rate: float = 0.01,
             last: float = 0.0) -> None:
         """Truncated backpropagation: states run on from window to window, gradients do not.
 
-        The rate falls evenly from ``rate`` to ``last``.
+        A short stream is read in fewer lanes, so that it still makes 64 steps or more. Lanes are
+        filled up with the stream's first words. The rate falls evenly from ``rate`` to ``last``.
         """
-        length = len(stream) // lanes
-        if length < 2:
+        if not len(stream):
             return
-        data = stream[:lanes * length].reshape(lanes, length)
+        lanes = min(lanes, max(1, len(stream) // (64 * window)))
+        length = -(-len(stream) // lanes)
+        data = np.resize(stream, (lanes, length))
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        steps, planned, w = 0, passes * -(-length // window), self.width
+        steps, planned = 0, passes * -(-length // window)
         for _ in range(passes):
-            h = np.zeros((lanes, w), np.float32)
+            h = np.zeros((lanes, self.width), np.float32)
             for at in range(0, length, window):
                 ids = data[:, at:at + window]
-                states, kept = [], []
-                for t in range(ids.shape[1]):
-                    states.append(h)
-                    h, *inner = self.step(h, ids[:, t])
-                    kept.append(inner)
-                    h = h * (ids[:, t] != end)[:, None]
-                grads = {k: np.zeros_like(v) for k, v in self.p.items()}
-                _, back = self.output(np.concatenate(states), ids.T.ravel(), grads)
-                dh = np.zeros((lanes, w), np.float32)
-                for t in reversed(range(ids.shape[1])):
-                    before, (keep, reset, new, u) = states[t], kept[t]
-                    dh = dh * (ids[:, t] != end)[:, None]
-                    dnew = dh * (1 - keep) * (1 - new * new)
-                    dkeep = dh * (before - new) * keep * (1 - keep)
-                    dreset = dnew * u * reset * (1 - reset)
-                    np.add.at(grads["input"], ids[:, t], np.concatenate((dkeep, dreset, dnew), 1))
-                    inner = np.concatenate((dkeep, dreset, dnew * reset), 1)
-                    grads["state"] += before.T @ inner
-                    dh = dh * keep + inner @ self.p["state"].T + back[t * lanes:(t + 1) * lanes]
+                h, grads = self.learn(h, ids, end)
                 steps += 1
                 speed = rate + (last - rate) * steps / (planned + 1)
                 for k, g in grads.items():

@@ -101,3 +101,23 @@ def test_training_carries_state():
     net.fit(stream, end=3, passes=12, rate=0.03)
     right, wrong = net.score([np.array([0, *[2] * 4, 0, 3]), np.array([0, *[2] * 4, 1, 3])])
     assert right - wrong > 2
+
+
+def test_recurrent_gradients_are_right():
+    """Against the change of the loss over one window, with a text's end inside it."""
+    frequency, end = np.array([50, 30, 20, 10, 5, 9, 4], float), 2
+    net = Network(ranges(frequency[:5], 2), 2, frequency, width=3)
+    net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
+    ids = np.array([[0, 1, 2, 5, 1, 0], [4, 1, 1, 6, 0, 2]])
+    grads = net.learn(np.zeros((2, 3)), ids, end)[1]
+
+    def loss():
+        return -net.score([np.array(t) for t in ([0, 1, 2], [5, 1, 0], [4, 1, 1, 6, 0, 2])]).sum()
+
+    for name in ("input", "state", "word", "class"):
+        at = np.unravel_index(np.abs(grads[name]).argmax(), grads[name].shape)
+        net.p[name][at] += 1e-4
+        up = loss()
+        net.p[name][at] -= 2e-4
+        assert abs((up - loss()) / 2e-4 - grads[name][at]) < 1e-3, name
+        net.p[name][at] += 1e-4
