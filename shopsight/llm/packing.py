@@ -124,11 +124,10 @@ def plan(counts: dict[int, int], capacity: int) -> list[Slot]:
     """Places for ``counts[length]`` pieces of each length in as few sequences as the scheme finds.
 
     More sizes waste less on rounding but leave more pieces over, so a few
-    numbers of sizes are tried until the sequences are as full as can be. The
-    knapsack's effort, sizes times capacity, limits how many.
+    numbers of sizes are tried until the sequences are as full as can be.
     """
     best, fewest = [], float("inf")
-    for sizes in (n for n in (12, 24, 60, 150) if n * capacity <= 250_000 or n == 12):
+    for sizes in (12, 24, 60, 150):
         slots = plan_sizes(counts, capacity, sizes)
         used = max((s.first_sequence + -(-s.items // s.each) for s in slots), default=0)
         if used < fewest:

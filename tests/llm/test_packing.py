@@ -82,3 +82,11 @@ def test_documents(spark, tiny):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.tokenize_pieces(docs, PATH)).count() == 0
+
+
+def test_long_pieces_at_full_capacity():
+    """Lengths that leave few short pieces for the gaps: within 2% of the tokens' own lower bound."""
+    draw = random.Random(1)
+    for low, high in ((1, 4096), (800, 3300)):
+        lengths = [draw.randint(low, high) for _ in range(20_000)]
+        assert check_plan(Counter(lengths), 4096) <= 1.02 * sum(lengths) / 4096 + 1
