@@ -158,8 +158,9 @@ def train_network(network: Network, learned: DataFrame, vocabulary: dict[str, in
             yield pa.RecordBatch.from_arrays([batch.column("draw"), pa.array(ids, pa.binary())], names=["draw", "ids"])
 
     # Texts are dealt once, as numbers of two bytes a word, and read again in every round.
+    # However many partitions the shuffle made, no more than ``shares`` sets of weights come back.
     dealt = cut_lineage(learned.select(F.xxhash64("doc_id", "text").alias("draw"), "text").mapInArrow(encode, "draw long, ids binary")
-                        .repartition(shares, "draw").sortWithinPartitions("draw", "ids").select("ids"))
+                        .repartition(shares, "draw").sortWithinPartitions("draw", "ids").select("ids")).coalesce(shares)
 
     end = vocabulary[END]
     for turn in range(ROUNDS):
