@@ -97,7 +97,11 @@ def parse_feed(lines: DataFrame, required: tuple[str, ...] = ()) -> tuple[DataFr
 
     Records without a value in a ``required`` field are quarantined too.
     """
-    classified = classify_lines(lines)
+    return split_records(classify_lines(lines), required)
+
+
+def split_records(classified: DataFrame, required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(typed records, quarantined records) from lines that ``classify_lines`` has parsed."""
     records = classified.where(F.col("kind") == "record")
     for f in required:
         records = records.withColumn("reason", F.when(F.col("reason").isNull() & F.col(f).isNull(), F.lit(f"{f} is missing"))

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.functions.columns import clean_measure, parse_day_first
 from shopsight.operators.questions import route
-from shopsight.sources.feed_csv import QUARANTINE_COLUMNS, TYPED_COLUMNS, parse_feed
+from shopsight.sources.feed_csv import QUARANTINE_COLUMNS, TYPED_COLUMNS, classify_lines, split_records
 
 BATCH = "batch"
 
@@ -180,11 +180,13 @@ def feed_lines_stream(lines: DataFrame, sink: str, quarantine: str, checkpoint:
     line break, are no records.
     """
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        typed, bad = parse_feed(batch_df)
+        parsed = classify_lines(batch_df).persist()  # both tables are written from one parse
+        typed, bad = split_records(parsed)
         typed.select(*TYPED_COLUMNS).write.mode("overwrite").parquet(
             f"{sink}/{BATCH}={batch_id:012d}")
         bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
             f"{quarantine}/{BATCH}={batch_id:012d}")
+        parsed.unpersist()
 
     writer = (lines.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
